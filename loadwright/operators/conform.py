@@ -283,3 +283,52 @@ def bad_rows(parsed: DataFrame, target_table: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.lit(target_table).alias("target_table"), "raw_line", "reason",
         "column_name")
+
+
+@dataclass(frozen=True)
+class ColumnMapping:
+    """One explicit mapping: source column to target column with a type and width."""
+
+    source: str
+    target: str
+    spark_type: str | None = None
+    max_length: int | None = None
+    allow_truncate: bool = False
+
+
+def apply_mapping(rows: DataFrame, mappings: Sequence[ColumnMapping],
+                  keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rename, retype and width-check columns; returns (mapped rows, set-aside rows).
+
+    A value that does not fit its new type (decimals round half up; overflow
+    does not fit) sets the row aside with reason ``conversion``; text longer
+    than its width is cut when truncation is allowed and otherwise sets the row
+    aside with reason ``truncation``.  The set-aside rows keep ``keep`` columns
+    and name the first failing target column.
+    """
+    keep = list(keep)
+    values, conv, trunc = [], [], []
+    for m in mappings:
+        v = F.col(m.source)
+        if m.spark_type:
+            cast = v.try_cast(m.spark_type)
+            conv.append(F.when(v.isNotNull() & cast.isNull(), F.lit(m.target)))
+            v = cast
+        if m.max_length is not None:
+            too_long = F.coalesce(F.length(v) > m.max_length, F.lit(False))
+            if m.allow_truncate:
+                v = F.when(too_long, v.substr(1, m.max_length)).otherwise(v)
+            else:
+                trunc.append(F.when(too_long, F.lit(m.target)))
+        values.append(v.alias(m.target))
+    first_conv = F.try_element_at(F.array_compact(F.array(*conv, F.lit(None).cast("string"))),
+                                  F.lit(1))
+    first_trunc = F.try_element_at(F.array_compact(F.array(*trunc, F.lit(None).cast("string"))),
+                                   F.lit(1))
+    reason = (F.when(first_conv.isNotNull(), F.lit("conversion"))
+              .when(first_trunc.isNotNull(), F.lit("truncation")))
+    column = F.coalesce(first_conv, first_trunc)
+    tagged = rows.select(*keep, *values, reason.alias("reason"), column.alias("column_name"))
+    mapped = tagged.where(F.col("reason").isNull()).drop("reason", "column_name")
+    aside = tagged.where(F.col("reason").isNotNull()).select(*keep, "reason", "column_name")
+    return mapped, aside

@@ -158,3 +158,15 @@ def entity_encode(rows: DataFrame, keys: Sequence[str],
         entries.append(F.struct(F.lit(name).alias("k"), F.struct(
             F.lit(etype).alias("type"), v.alias("value")).alias("v")))
     return rows.select(*keys, F.map_from_entries(F.array(*entries)).alias("props"))
+
+
+def merge_into_store(store, table: str, batch: DataFrame) -> DataFrame:
+    """Append the batch's new entities to a stored entity table; returns the merged store.
+
+    Stored rows carry ``source`` ('store' for rows already there, 'batch' for
+    rows this merge added).  Running the same batch again appends nothing.
+    """
+    current = store.read(table)
+    new = insert_if_absent(current.drop("source"), batch).withColumn("source", F.lit("batch"))
+    store.append(table, store.staged(new.select(*current.columns), "entity-batch"))
+    return store.read(table, current.schema)

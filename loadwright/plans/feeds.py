@@ -225,3 +225,141 @@ def templated_path_load(spark: SparkSession, root: str,
 def first_errors(spark: SparkSession, root: str) -> DataFrame:
     """The first error of each run and task, message cleaned as the log keeps it."""
     return audit.first_errors(SourceTables(spark, root)("task_errors"))
+
+
+# The explicit mapping of cost-centre rows: renames, new types and widths.
+COST_CENTRE_MAPPING = [
+    conform.ColumnMapping("cost_centre_id", "cost_centre_id"),
+    conform.ColumnMapping("code", "centre_code", "string", 6, allow_truncate=True),
+    conform.ColumnMapping("name", "centre_name", "string", 40, allow_truncate=False),
+    conform.ColumnMapping("budget", "budget_amount", "decimal(12,2)"),
+]
+
+
+def explicit_column_mapping(spark: SparkSession, root: str, warehouse: str | None = None,
+                            mappings: list | None = None) -> DataFrame:
+    """Cost-centre lines through an explicit per-column mapping; misfits set aside."""
+    run = FeedRun(spark, root, warehouse)
+    good = conform.good_rows(run.parse_staged(FAMILIES["costctr"]))
+    mapped, aside = conform.apply_mapping(good, mappings or COST_CENTRE_MAPPING,
+                                          keep=["file_name", "line_no"])
+    run.store.overwrite("stg.CostCentreMapped_rejects", aside)
+    return mapped
+
+
+def category_hierarchy(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Root ancestor and depth of each account category, cycles flagged."""
+    from loadwright.operators.hierarchy import resolve_roots
+
+    run = FeedRun(spark, root, warehouse)
+    good = conform.good_rows(run.parse(FAMILIES["acccat"]))
+    first = good.groupBy("category_id").agg(
+        F.min(F.struct("file_name", "line_no", "parent_id")).alias("r")).select(
+        "category_id", F.col("r.parent_id").alias("parent_id"))
+    resolved = resolve_roots(first, "category_id", "parent_id")
+    return resolved.select(
+        F.col("id").alias("category_id"), F.col("parent").alias("parent_id"),
+        F.col("root_id").cast("int"), "depth", "in_cycle")
+
+
+BUDGET_REGION_SQL = """
+SELECT region FROM cost_centres
+WHERE region IS NOT NULL
+ORDER BY cost_centre_id, file_name, line_no
+LIMIT 1
+"""
+
+BUDGET_UPLIFT_SQL = """
+SELECT file_name, line_no, region,
+       CASE WHEN region = :v_region THEN budget + :uplift ELSE budget END AS budget,
+       (region = :v_region AND budget IS NOT NULL) AS updated
+FROM cost_centres
+"""
+
+
+def cost_centre_budget_uplift(spark: SparkSession, root: str, warehouse: str | None = None,
+                              uplift: int = 10000) -> DataFrame:
+    """Bind a region from a one-row query, then raise that region's budgets.
+
+    The region is bound to a typed variable (a query parameter, never spliced
+    into the text); no row from the binding query is an error.  Every other
+    row is unchanged and a NULL budget stays NULL.  The target is rewritten.
+    """
+    from loadwright.operators.sql import bind_from_query
+
+    run = FeedRun(spark, root, warehouse)
+    rows = run.load(FAMILIES["costctr"])["target"]
+    rows.createOrReplaceTempView("cost_centres")
+    v = bind_from_query(spark, BUDGET_REGION_SQL, {"v_region": "string"})
+    updated = spark.sql(BUDGET_UPLIFT_SQL, args={**v, "uplift": uplift}).select(
+        "file_name", "line_no", "region", F.col("budget").cast("decimal(19,4)"),
+        F.coalesce("updated", F.lit(False)).alias("updated"))
+    staged = run.store.staged(updated, "budget-uplift")
+    new_target = rows.drop("budget").join(
+        staged.select("file_name", "line_no", "budget"), ["file_name", "line_no"], "inner"
+    ).select(*rows.columns)
+    run.store.overwrite(FAMILIES["costctr"].target, new_target)
+    return staged
+
+
+def reload_period(run: FeedRun, family: Family, lines: DataFrame, delete_when) -> DataFrame:
+    """Delete matching rows from the family's target and load ``lines`` again.
+
+    The new rows are parsed and staged before the target is touched.  The
+    delete is logged as its own task, with the number of rows it removed.
+    """
+    from loadwright.operators.sinks import delete_load
+
+    parsed = run.parse_staged(family, lines)
+    new_rows = conform.good_rows(parsed)
+    current = run.store.read(family.target)
+    removed = current.where(F.coalesce(delete_when, F.lit(False))).count()
+    target = delete_load(run.store, family.target, new_rows, delete_when)
+    run.quarantine(family, conform.bad_rows(parsed, family.target))
+    delete_task = run.spark.createDataFrame(
+        [(f"Delete_{family.target}", 0, removed, 2)],
+        "process_step string, source_rows long, good_rows long, status_id smallint")
+    above = run.log_above().scalar()
+    run.append_events(audit.audit_events(delete_task, run.run_id, above, F.lit(run.load_time)))
+    counts = run.store.staged(audit.file_counts(lines, parsed, family.target), "reload-counts")
+    run.append_events(run.events(family, counts))
+    return target
+
+
+def copy_table(run: FeedRun, source: DataFrame, target: str,
+               task: str | None = None) -> DataFrame:
+    """Truncate-and-load ``target`` from ``source``, mapping columns by name.
+
+    The source row count is recorded before loading; Started and Finished
+    events carry the expected and loaded counts.  Returns the target's rows
+    with the source's column names.
+    """
+    from loadwright.operators.sinks import map_by_name
+
+    expected = source.count()
+    target_cols = run.store.read(target).columns
+    loaded = truncate_load(run.store, target, map_by_name(source, target_cols))
+    done = loaded.count()
+    task_df = run.spark.createDataFrame(
+        [(task or f"Copy_{target}", expected, done, 2)],
+        "process_step string, source_rows long, good_rows long, status_id smallint")
+    above = run.log_above().scalar()
+    run.append_events(audit.audit_events(task_df, run.run_id, above, F.lit(run.load_time)))
+    lookup = {c.lower(): c for c in loaded.columns}
+    return loaded.select(*[F.col(f"`{lookup[c.lower()]}`").alias(c) for c in source.columns])
+
+
+def audit_feed_files(run: FeedRun, target: str = "dbo.LoadAudit") -> DataFrame:
+    """Append one load-audit row per feed file; the target issues the identity."""
+    from loadwright.operators.changes import identity_append
+
+    counts = None
+    for fam in FAMILIES.values():
+        c = audit.file_counts(run.lines(fam), run.parse(fam), fam.target)
+        counts = c if counts is None else counts.unionByName(c)
+    rows = counts.select("file_name", F.col("target_table").alias("table_name"),
+                         F.col("good_rows").alias("rows_loaded"),
+                         F.lit(run.load_time).cast("timestamp_ntz").alias("loaded_at"))
+    staged = run.store.staged(rows, "audit-rows")
+    appended = identity_append(run.store, target, staged.drop("file_name"), "audit_id")
+    return appended
