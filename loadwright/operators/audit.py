@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.ordered import consecutive_ids
 
 TASK_NAME_WIDTH = 255
 MESSAGE_WIDTH = 500
@@ -56,30 +55,31 @@ def audit_events(tasks: DataFrame, queue_id: int, above_log_id: Column | int,
     """Start and end events for each task row.
 
     ``tasks`` has ``process_step``, ``source_rows``, ``good_rows`` and
-    ``status_id`` (the verdict).  Each task gets two consecutive new log ids
-    above ``above_log_id``, the end event's the larger, assigned in task-name
-    order without a global window.
+    ``status_id`` (the verdict).  Each task gets two new log ids above
+    ``above_log_id``, the end event's one more than the start's.  Ids come from
+    ``monotonically_increasing_id`` (distinct without moving rows), so callers
+    write the events once and read them back rather than recomputing them.
     """
     base = above_log_id if isinstance(above_log_id, Column) else F.lit(above_log_id)
-    numbered = consecutive_ids(tasks.select("process_step", "source_rows", "good_rows",
-                                            "status_id"), ["process_step"], 0, "__k")
+    numbered = tasks.select("process_step", "source_rows", "good_rows", "status_id").withColumn(
+        "__k", F.monotonically_increasing_id())
     start_id = base + F.lit(1) + F.col("__k") * 2
     step = F.col("process_step")
-    start = numbered.select(
-        F.lit(queue_id).cast("long").alias("queue_id"), step,
+    start = F.struct(
         F.lit(1).cast("smallint").alias("status_id"),
         F.col("source_rows").cast("long").alias("rows_affected"),
         event_description(step, F.lit(1), F.col("source_rows")).alias("description"),
-        start_id.cast("long").alias("log_id"),
-        load_time.cast("timestamp_ntz").alias("process_date"))
-    end = numbered.select(
-        F.lit(queue_id).cast("long").alias("queue_id"), step,
-        F.col("status_id").cast("smallint"),
+        start_id.cast("long").alias("log_id"))
+    end = F.struct(
+        F.col("status_id").cast("smallint").alias("status_id"),
         F.col("good_rows").cast("long").alias("rows_affected"),
         event_description(step, F.col("status_id"), F.col("good_rows")).alias("description"),
-        (start_id + 1).cast("long").alias("log_id"),
+        (start_id + 1).cast("long").alias("log_id"))
+    events = numbered.select(step, F.explode(F.array(start, end)).alias("e"))
+    return events.select(
+        F.lit(queue_id).cast("long").alias("queue_id"), "process_step", "e.status_id",
+        "e.rows_affected", "e.description", "e.log_id",
         load_time.cast("timestamp_ntz").alias("process_date"))
-    return start.unionByName(end)
 
 
 def clean_error_message(message: Column) -> Column:

@@ -230,47 +230,75 @@ def parse_lines(lines: DataFrame, columns: Sequence[TargetColumn], fmt: FeedForm
     cleaning) and header lines are not data and are dropped here.  Columns that
     the target issues itself (identity) and the reserved ``FileName`` column
     take no field.
+
+    The work is laid out as successive projections (fields, raw text, typed
+    values, defaults and error flags, reason) so each step refers to the
+    previous one's columns instead of repeating its expressions.
     """
     cols = [c for c in columns if not c.identity and c.name.lower() != "filename"]
-    cleaned = lines.withColumn("__clean", clean_line(F.col("line")))
+    keys = ["file_name", "line_no", "line"]
+    cleaned = lines.select(*keys, clean_line(F.col("line")).alias("__clean"))
     data = cleaned.where(F.col("__clean") != "")
     if fmt.header:
         data = data.where(F.col("line_no") != 1)
-    data = data.withColumn("__fields", split_outside_quotes(F.col("__clean"), fmt.delimiter))
-    malformed = (F.size("__fields") != len(cols)) | ~quotes_balanced(F.col("__clean"))
-
-    values, conv_err, trunc_err = [], [], []
-    for i, c in enumerate(cols):
-        raw_field = unquote(F.get(F.col("__fields"), i))
-        raw = F.when(raw_field != "", raw_field)
-        v = convert(raw, c)
-        failed = raw.isNotNull() & v.isNull()
+    data = data.select(
+        *keys,
+        ((F.size(split_outside_quotes(F.col("__clean"), fmt.delimiter)) != len(cols))
+         | ~quotes_balanced(F.col("__clean"))).alias("__malformed"),
+        split_outside_quotes(F.col("__clean"), fmt.delimiter).alias("__fields"))
+
+    raw_names = [f"__raw{i}" for i in range(len(cols))]
+    val_names = [f"__val{i}" for i in range(len(cols))]
+    out_names = [output_name(c, fmt) for c in cols]
+
+    raws = data.select(*keys, "__malformed", *[
+        F.when(unquote(F.get(F.col("__fields"), i)) != "",
+               unquote(F.get(F.col("__fields"), i))).alias(n)
+        for i, n in enumerate(raw_names)])
+    typed = raws.select(*keys, "__malformed", *raw_names, *[
+        convert(F.col(r), c).alias(v) for r, v, c in zip(raw_names, val_names, cols)])
+
+    finals, conv_err, trunc_err = [], [], []
+    for r, v_name, c in zip(raw_names, val_names, cols):
+        v = F.col(v_name)
+        failed = F.col(r).isNotNull() & v.isNull()
+        too_long = F.lit(False)
         if c.width is not None and c.spark_type == "string":
             too_long = F.coalesce(F.length(v) > c.width, F.lit(False))
             if fmt.allow_truncate:
                 v = F.when(too_long, v.substr(1, c.width)).otherwise(v)
                 too_long = F.lit(False)
-        else:
-            too_long = F.lit(False)
         d = default_value(c, load_time)
         if d is not None:
             v = F.when(failed, v).otherwise(F.coalesce(v, d))
-        if not c.nullable:
-            failed = failed | v.isNull()
-        values.append(v.cast(c.spark_type).alias(output_name(c, fmt)))
-        conv_err.append(F.when(failed, F.lit(c.name)))
-        trunc_err.append(F.when(too_long, F.lit(c.name)))
-
-    first_conv = F.try_element_at(F.array_compact(F.array(*conv_err)), F.lit(1))
-    first_trunc = F.try_element_at(F.array_compact(F.array(*trunc_err)), F.lit(1))
-    reason = (F.when(malformed, F.lit("malformed"))
-              .when(first_conv.isNotNull(), F.lit("conversion"))
-              .when(first_trunc.isNotNull(), F.lit("truncation")))
-    column = (F.when(malformed, F.lit(None).cast("string"))
-              .when(first_conv.isNotNull(), first_conv)
-              .otherwise(first_trunc))
-    return data.select(
-        "file_name", "line_no", F.col("line").alias("raw_line"), *values,
+        finals.append(v.cast(c.spark_type).alias(v_name))
+        conv_err.append((failed, c))
+        trunc_err.append((too_long, c))
+    flagged = typed.select(
+        *keys, "__malformed", *finals,
+        *[f.alias(f"__conv{i}") for i, (f, _) in enumerate(conv_err)],
+        *[f.alias(f"__trunc{i}") for i, (f, _) in enumerate(trunc_err)])
+
+    conv = []
+    for i, c in enumerate(cols):
+        missing = F.col(val_names[i]).isNull() if not c.nullable else F.lit(False)
+        conv.append(F.when(F.col(f"__conv{i}") | missing, F.lit(c.name)))
+    trunc = [F.when(F.col(f"__trunc{i}"), F.lit(c.name)) for i, c in enumerate(cols)]
+    first_conv = F.try_element_at(F.array_compact(F.array(*conv)), F.lit(1))
+    first_trunc = F.try_element_at(F.array_compact(F.array(*trunc)), F.lit(1))
+    reasons = flagged.select(
+        *keys, *val_names,
+        F.col("__malformed"), first_conv.alias("__first_conv"),
+        first_trunc.alias("__first_trunc"))
+    reason = (F.when(F.col("__malformed"), F.lit("malformed"))
+              .when(F.col("__first_conv").isNotNull(), F.lit("conversion"))
+              .when(F.col("__first_trunc").isNotNull(), F.lit("truncation")))
+    column = (F.when(F.col("__malformed"), F.lit(None).cast("string"))
+              .when(F.col("__first_conv").isNotNull(), F.col("__first_conv"))
+              .otherwise(F.col("__first_trunc")))
+    return reasons.select(
+        "file_name", "line_no", F.col("line").alias("raw_line"),
+        *[F.col(v).alias(o) for v, o in zip(val_names, out_names)],
         reason.alias("reason"), column.alias("column_name"),
     )
 

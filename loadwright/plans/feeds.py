@@ -58,6 +58,7 @@ class FeedRun:
     load_time: dt.datetime | None = None
 
     def __post_init__(self):
+        self._schemas: dict[str, list] = {}
         self.tables = SourceTables(self.spark, self.root)
         self.store = TableStore(self.spark, warehouse_dir(self.spark, self.root, self.warehouse))
         if self.load_time is None:
@@ -72,8 +73,14 @@ class FeedRun:
     def parse(self, family: Family, lines: DataFrame | None = None,
               fmt: FeedFormat | None = None) -> DataFrame:
         lines = self.lines(family) if lines is None else lines
-        cols = conform.target_schema(self.tables("target_columns"), family.target)
-        return conform.parse_lines(lines, cols, fmt or family.fmt, F.lit(self.load_time))
+        return conform.parse_lines(lines, self.schema(family.target), fmt or family.fmt,
+                                   F.lit(self.load_time))
+
+    def schema(self, target: str) -> list:
+        """The target's column catalog, read once per run."""
+        if target not in self._schemas:
+            self._schemas[target] = conform.target_schema(self.tables("target_columns"), target)
+        return self._schemas[target]
 
     def parse_staged(self, family: Family, lines: DataFrame | None = None) -> DataFrame:
         return self.store.staged(self.parse(family, lines), f"parsed-{family.name}")
@@ -108,11 +115,24 @@ class FeedRun:
         target = truncate_load(self.store, family.target, conform.good_rows(parsed))
         bad = conform.bad_rows(parsed, family.target)
         self.quarantine(family, bad)
-        counts = self.store.staged(audit.file_counts(lines, parsed, family.target),
-                                   f"counts-{family.name}")
+        counts = audit.file_counts(lines, parsed, family.target)
         self.append_events(self.events(family, counts))
         return {"target": target, "bad": bad, "counts": counts}
 
+    def each_family(self, work, families=None, parallel: bool = True) -> list:
+        """Run ``work(family)`` for each family, concurrently when ``parallel``.
+
+        The families write different targets, so their Spark jobs can share the
+        cluster at once; results come back in family order.
+        """
+        fams = list(families or FAMILIES.values())
+        if not parallel or len(fams) < 2:
+            return [work(f) for f in fams]
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(fams)) as pool:
+            return list(pool.map(work, fams))
+
 
 def _load(spark: SparkSession, root: str, family: str, warehouse: str | None = None,
           run_id: int = 1, load_time: dt.datetime | None = None) -> DataFrame:
@@ -144,12 +164,13 @@ def feed_quarantine(spark: SparkSession, root: str, warehouse: str | None = None
                     run_id: int = 1) -> DataFrame:
     """Every bad line of the four families with its reason and first failing column."""
     run = FeedRun(spark, root, warehouse, run_id)
-    out = None
-    for fam in FAMILIES.values():
+
+    def one(fam: Family) -> DataFrame:
         bad = conform.bad_rows(run.parse_staged(fam), fam.target)
         run.quarantine(fam, bad)
-        out = bad if out is None else out.unionByName(bad)
-    return out
+        return bad
+
+    return _union(run.each_family(one))
 
 
 def feed_file_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -183,21 +204,28 @@ def feed_audit_events(spark: SparkSession, root: str, warehouse: str | None = No
 
 
 def feed_load_set(spark: SparkSession, root: str, warehouse: str | None = None,
-                  run_id: int = 1) -> DataFrame:
+                  run_id: int = 1, parallel: bool = True) -> DataFrame:
     """Load all four families as one set; one summary row per source/target pair."""
     run = FeedRun(spark, root, warehouse, run_id)
     check_single_writer([f.target for f in FAMILIES.values()])
-    out = None
-    for fam in FAMILIES.values():
+
+    def one(fam: Family) -> DataFrame:
         counts = run.load(fam)["counts"]
-        summary = counts.agg(
+        return counts.agg(
             F.count(F.lit(1)).alias("files"),
             F.coalesce(F.sum("good_rows"), F.lit(0)).cast("long").alias("good_rows"),
             F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("long").alias("bad_rows"),
         ).select(F.lit(fam.name).alias("family"), F.lit(fam.target).alias("target_table"),
                  "files", "good_rows", "bad_rows",
                  audit.load_verdict(F.col("bad_rows")).alias("status_id"))
-        out = summary if out is None else out.unionByName(summary)
+
+    return _union(run.each_family(one, parallel=parallel))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
 
 
