@@ -255,3 +255,9 @@ def archive_log(spark: SparkSession, root: str, warehouse: str | None = None,
     store.overwrite("run_log_kept", tagged.where(F.col("location") == "log").select(*cols),
                     stage=False)
     return tagged.select(*cols, "location", "archive_year")
+
+
+def process_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's effective steps and tasks in order, against what its log records."""
+    t = SourceTables(spark, root)
+    return catalog.process_run(t("requests"), t("processes"), t("run_log"))
