@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 OUTCOME_SCHEMA = ("change_id long, list_name string, chunk long, attempt int, "
                   "error_code string, error_text string")
 FAILED_CODE = "0x00000001"
+# A chunk id is the sending task's partition shifted left by this, plus its count there.
+CHUNK_BITS = 32
 
 # A sender takes (list name, chunk of rows) and returns one (code, text) per row.
 Sender = Callable[[str, pd.DataFrame], list[tuple[str, str | None]]]
@@ -56,6 +58,10 @@ def _send_partition(sender: Sender, chunk_size: int, retry_pause: float):
     one batch plus one chunk whatever the partition size.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        base = (ctx.partitionId() if ctx is not None else 0) << CHUNK_BITS
         pending: pd.DataFrame | None = None
         sent: dict[str, int] = {}
 
@@ -69,8 +75,8 @@ def _send_partition(sender: Sender, chunk_size: int, retry_pause: float):
                 for start in range(0, upto, chunk_size):
                     n = sent.get(name, 0)
                     sent[name] = n + 1
-                    yield _send_chunk(sender, name, group.iloc[start:start + chunk_size], n,
-                                      retry_pause)
+                    yield _send_chunk(sender, name, group.iloc[start:start + chunk_size],
+                                      base + n, retry_pause)
                 if keep_tail and last and upto < len(group):
                     tail = group.iloc[upto:]
             yield tail
