@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.codes import task_status_name
 from loadwright.operators.history import EVENT_FIELDS, LOG_CONTENT
-from loadwright.session import read_table, shared_dir, warehouse_dir
+from loadwright.session import read_table, warehouse_dir
 from loadwright.streaming.upsert import read_table as read_bucketed
 from loadwright.streaming.upsert import upsert_by_key
 
@@ -36,9 +36,18 @@ def source_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def _checkpoint(spark: SparkSession, root: str, job: str) -> str:
-    tag = os.path.basename(warehouse_dir(spark, root))
-    return f"{shared_dir(spark)}/streams/{job}-{tag}"
+def _checkpoint(spark: SparkSession, root: str, job: str, warehouse: str | None) -> str:
+    """A query's checkpoint lives with the table it maintains."""
+    return f"{warehouse_dir(spark, root, warehouse)}/_checkpoints/{job}"
+
+
+def _result(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The maintained table, or an empty one if no batch has written yet."""
+    from loadwright.streaming.upsert import _exists
+
+    if _exists(spark, table):
+        return read_bucketed(spark, table)
+    return spark.createDataFrame([], schema)
 
 
 def task_status_state(log: DataFrame) -> DataFrame:
@@ -73,10 +82,12 @@ def log_stream_status(spark: SparkSession, root: str, warehouse: str | None = No
         upsert_by_key(status_rows(batch), table, ["queue_id", "etl_task"])
 
     query = (state.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", _checkpoint(spark, root, "log_stream_status")))
+             .option("checkpointLocation",
+                     _checkpoint(spark, root, "log_stream_status", warehouse)))
     query = query.trigger(availableNow=True) if trigger_available_now else query
     query.start().awaitTermination()
-    return read_bucketed(spark, table)
+    return _result(spark, table, status_rows(task_status_state(
+        read_table(spark, root, "run_log"))).schema)
 
 
 def log_stream_dedup(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -95,10 +106,12 @@ def log_stream_dedup(spark: SparkSession, root: str, warehouse: str | None = Non
         upsert_by_key(batch, table, list(LOG_CONTENT))
 
     query = (lowest.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", _checkpoint(spark, root, "log_stream_dedup")))
+             .option("checkpointLocation",
+                     _checkpoint(spark, root, "log_stream_dedup", warehouse)))
     query = query.trigger(availableNow=True) if trigger_available_now else query
     query.start().awaitTermination()
-    return read_bucketed(spark, table).select("log_id", *LOG_CONTENT)
+    return _result(spark, table, read_table(spark, root, "run_log").schema).select(
+        "log_id", *LOG_CONTENT)
 
 
 def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -142,7 +155,8 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
         run.store.append(ledger, counts.select("file_name", "good_rows", "bad_rows"))
 
     query = (lines.writeStream.foreachBatch(ingest)
-             .option("checkpointLocation", _checkpoint(spark, root, f"feed_stream_{family}")))
+             .option("checkpointLocation",
+                     _checkpoint(spark, root, f"feed_stream_{family}", warehouse)))
     query = query.trigger(availableNow=True) if trigger_available_now else query
     query.start().awaitTermination()
     return run.store.read(target)
