@@ -1,4 +1,4 @@
-"""Reference SQL that states what a job returns, for checking the Spark plans.
+"""Expected SQL that states what a job returns, for checking the Spark plans.
 
 Each ``sql/<name>.sql`` file is plain SQL over the source tables, registered as
 views under their own names.  A file may embed another by writing
@@ -18,7 +18,7 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = (resources.files("loadwright.plans") / "sql" / f"{name}.sql").read_text()
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    return _TOKEN.sub(lambda m: reference_sql(m.group(1)), text).strip()
+    return _TOKEN.sub(lambda m: expected_sql(m.group(1)), text).strip()

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns exactly what the SQL returns on DuckDB."""
+"""Every job with expected SQL returns exactly what the SQL returns on DuckDB."""
 
 import pytest
 
 from compare import assert_same_rows
 from loadwright.plans import entities, feeds, history, lists
-from loadwright.plans.reference import available, reference_sql
+from loadwright.plans.expected import available, expected_sql
 from loadwright.streaming import log_streams
 
 MODULES = (history, feeds, lists, entities, log_streams)
@@ -18,14 +18,14 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference(spark, small_root, name):
-    assert_same_rows(job(name)(spark, small_root), small_root, reference_sql(name))
+def test_matches_expected(spark, small_root, name):
+    assert_same_rows(job(name)(spark, small_root), small_root, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", ["load_status", "run_verdict", "duplicate_log_events",
                                   "late_log_events", "request_admission", "first_errors"])
-def test_matches_reference_on_odd_rows(spark, odd_root, name):
-    assert_same_rows(job(name)(spark, odd_root), odd_root, reference_sql(name))
+def test_matches_expected_on_odd_rows(spark, odd_root, name):
+    assert_same_rows(job(name)(spark, odd_root), odd_root, expected_sql(name))
 
 
 def test_latest_run_keeps_start_order(spark, small_root):
