@@ -171,8 +171,11 @@ def convert(raw: Column, col: TargetColumn) -> Column:
     return raw
 
 
-def parse_datetime(s: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` to a zone-free time; NULL if invalid."""
+def parse_datetime(s: Column, require_time: bool = False) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` to a zone-free time; NULL if invalid.
+
+    With ``require_time`` only the full ``yyyy-MM-dd HH:mm:ss`` form is read.
+    """
     def part(i: int) -> Column:
         return F.regexp_extract(s, DATETIME_RE, i).try_cast("int")
 
@@ -181,7 +184,8 @@ def parse_datetime(s: Column) -> Column:
     mi = F.when(has_time, part(6)).otherwise(F.lit(0))
     ss = F.when(has_time, part(7)).otherwise(F.lit(0))
     made = F.try_make_timestamp_ntz(part(1), part(2), part(3), hh, mi, ss.cast("decimal(8,6)"))
-    return F.when(s.rlike(DATETIME_RE), made)
+    valid = s.rlike(DATETIME_RE) & has_time if require_time else s.rlike(DATETIME_RE)
+    return F.when(valid, made)
 
 
 def default_value(col: TargetColumn, load_time: Column) -> Column | None:
