@@ -331,3 +331,21 @@ def split_for_archive(run_log: DataFrame, row_limit: int, now: Column,
     return tagged.where((F.col("location") == "log") | ~expired).withColumn(
         "archive_year",
         F.when(F.col("location") == "archive", F.year("process_date")).cast("int"))
+
+
+def run_durations(status: DataFrame) -> DataFrame:
+    """Per run: its tasks, first start, last end, wall-clock and summed task seconds.
+
+    Wall seconds run from the earliest task start to the latest task end (NULL
+    while no task has ended); busy seconds add up the tasks' own durations, so
+    busy above wall means tasks overlapped.
+    """
+    seconds = epoch_seconds(F.col("process_end_date")) - epoch_seconds(F.col("process_start_date"))
+    per_run = status.groupBy("queue_id", "process_id").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(F.col("process_status") == "Failed").alias("failed_tasks"),
+        F.min("process_start_date").alias("run_start"),
+        F.max("process_end_date").alias("run_end"),
+        F.sum(seconds).cast("long").alias("busy_seconds"))
+    wall = epoch_seconds(F.col("run_end")) - epoch_seconds(F.col("run_start"))
+    return per_run.withColumn("wall_seconds", wall.cast("long"))

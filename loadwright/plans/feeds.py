@@ -391,3 +391,24 @@ def audit_feed_files(run: FeedRun, target: str = "dbo.LoadAudit") -> DataFrame:
     staged = run.store.staged(rows, "audit-rows")
     appended = identity_append(run.store, target, staged.drop("file_name"), "audit_id")
     return appended
+
+
+def quarantine_summary(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Bad lines per target, reason and first failing column, for triaging feeds.
+
+    ``bad_lines`` and ``files`` count the lines and files with that failure;
+    ``share`` is the fraction of the target's data lines it accounts for.
+    """
+    run = FeedRun(spark, root, warehouse)
+
+    def one(fam: Family) -> DataFrame:
+        parsed = run.parse_staged(fam)
+        total = parsed.select(F.count(F.lit(1))).scalar()
+        bad = parsed.where(F.col("reason").isNotNull()).groupBy("reason", "column_name").agg(
+            F.count(F.lit(1)).alias("bad_lines"),
+            F.count_distinct("file_name").alias("files"))
+        return bad.select(
+            F.lit(fam.target).alias("target_table"), "reason", "column_name", "bad_lines",
+            "files", (F.col("bad_lines") / total).cast("double").alias("share"))
+
+    return _union(run.each_family(one))

@@ -261,3 +261,8 @@ def process_run(spark: SparkSession, root: str) -> DataFrame:
     """Every run's effective steps and tasks in order, against what its log records."""
     t = SourceTables(spark, root)
     return catalog.process_run(t("requests"), t("processes"), t("run_log"))
+
+
+def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Wall-clock and summed task time of every run."""
+    return history.run_durations(_status(spark, root))
