@@ -24,6 +24,7 @@ def build_session(app_name: str = "loadwright", master: str | None = None,
     AQE coalesces the many small shuffle partitions that small audit tables
     produce and splits skewed join partitions (one backfill run can hold a large
     share of the log).  Times are zone-free, so the session zone is pinned to UTC.
+    Streaming state lives in RocksDB, so per-task state can outgrow memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +36,8 @@ def build_session(app_name: str = "loadwright", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
