@@ -3,9 +3,10 @@
 Each round joins every unresolved node to the node it points at and jumps
 over it, so a chain of depth ``d`` resolves in about ``log2(d)`` rounds of
 distributed joins.  Nodes whose walk never reaches a root (a cycle, or a path
-into one) are flagged after ``ceil(log2(n)) + 1`` rounds, since any acyclic
-walk is shorter than the node count.  Lineage is cut with ``checkpoint`` to the
-shared folder every few rounds.
+into one) stay unresolved; when ``m`` nodes are left, any acyclic walk among
+them ends within ``ceil(log2(m)) + 2`` more rounds, so the walk stops by then
+and flags what is left.  Each round's state is checkpointed to the shared
+folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from loadwright.session import shared_dir
 
 
-def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
-                  checkpoint_every: int = 4) -> DataFrame:
+def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id"
+                  ) -> DataFrame:
     """``nodes`` (one row per id) to (id, parent, root_id, depth, in_cycle).
 
     A parent counts only if it is itself a node; a node without one is a root
@@ -33,21 +34,22 @@ def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
         F.when(F.col("__parent_known"), F.col("parent")).otherwise(F.col("id")).alias("anc"),
         F.when(F.col("__parent_known"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.coalesce(F.col("__parent_known"), F.lit(False)).alias("open"))
-    total = cur.count()
-    max_rounds = math.ceil(math.log2(max(total, 1))) + 1
     shared_dir(spark)
     cur = cur.checkpoint()
-    for r in range(max_rounds):
-        if cur.where("open").isEmpty():
+    deadline = math.ceil(math.log2(max(cur.count(), 1))) + 2
+    r = 0
+    while r < deadline:
+        still_open = cur.where("open").count()
+        if still_open == 0:
             break
+        deadline = min(deadline, r + math.ceil(math.log2(max(still_open, 1))) + 2)
         hop = cur.select(F.col("id").alias("anc"), F.col("anc").alias("__next"),
                          F.col("dist").alias("__d"), F.col("open").alias("__open"))
         moved = cur.where("open").join(hop, "anc", "inner").select(
             "id", "parent", F.col("__next").alias("anc"),
             (F.col("dist") + F.col("__d")).alias("dist"), F.col("__open").alias("open"))
-        cur = cur.where(~F.col("open")).unionByName(moved)
-        if (r + 1) % checkpoint_every == 0:
-            cur = cur.checkpoint()
+        cur = cur.where(~F.col("open")).unionByName(moved).checkpoint()
+        r += 1
     return cur.select(
         F.col("id"), F.col("parent"),
         F.when(~F.col("open"), F.col("anc")).alias("root_id"),
