@@ -5,8 +5,8 @@ over it, so a chain of depth ``d`` resolves in about ``log2(d)`` rounds of
 distributed joins.  Nodes whose walk never reaches a root (a cycle, or a path
 into one) stay unresolved; when ``m`` nodes are left, any acyclic walk among
 them ends within ``ceil(log2(m)) + 2`` more rounds, so the walk stops by then
-and flags what is left.  Each round's state is checkpointed to the shared
-folder, which cuts the lineage.
+and flags what is left.  Each round's state is written to the shared folder,
+which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.session import shared_dir
+from loadwright.session import materialize
 
 
 def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id"
@@ -26,7 +26,6 @@ def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
     A parent counts only if it is itself a node; a node without one is a root
     at depth 0.
     """
-    spark = nodes.sparkSession
     base = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = base.select(F.col("id").alias("parent"), F.lit(True).alias("__parent_known"))
     cur = base.join(ids, "parent", "left").select(
@@ -34,8 +33,7 @@ def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
         F.when(F.col("__parent_known"), F.col("parent")).otherwise(F.col("id")).alias("anc"),
         F.when(F.col("__parent_known"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.coalesce(F.col("__parent_known"), F.lit(False)).alias("open"))
-    shared_dir(spark)
-    cur = cur.checkpoint()
+    cur = materialize(cur, "hierarchy")
     deadline = math.ceil(math.log2(max(cur.count(), 1))) + 2
     r = 0
     while r < deadline:
@@ -48,7 +46,7 @@ def resolve_roots(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
         moved = cur.where("open").join(hop, "anc", "inner").select(
             "id", "parent", F.col("__next").alias("anc"),
             (F.col("dist") + F.col("__d")).alias("dist"), F.col("__open").alias("open"))
-        cur = cur.where(~F.col("open")).unionByName(moved).checkpoint()
+        cur = materialize(cur.where(~F.col("open")).unionByName(moved), "hierarchy")
         r += 1
     return cur.select(
         F.col("id"), F.col("parent"),

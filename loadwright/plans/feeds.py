@@ -72,6 +72,17 @@ class FeedRun:
 
     def parse(self, family: Family, lines: DataFrame | None = None,
               fmt: FeedFormat | None = None) -> DataFrame:
+        """The family's lines parsed once and written, ready to split and count.
+
+        Filtering the parse plan directly would let the optimizer push the
+        filter into the parse and repeat its expressions, and would recompute
+        generated defaults; the written rows are filtered instead.
+        """
+        return self.store.staged(self.parse_plan(family, lines, fmt), f"parsed-{family.name}")
+
+    def parse_plan(self, family: Family, lines: DataFrame | None = None,
+                   fmt: FeedFormat | None = None) -> DataFrame:
+        """The lazy parse of the family's lines (see :meth:`parse`)."""
         lines = self.lines(family) if lines is None else lines
         return conform.parse_lines(lines, self.schema(family.target), fmt or family.fmt,
                                    F.lit(self.load_time))
@@ -83,7 +94,7 @@ class FeedRun:
         return self._schemas[target]
 
     def parse_staged(self, family: Family, lines: DataFrame | None = None) -> DataFrame:
-        return self.store.staged(self.parse(family, lines), f"parsed-{family.name}")
+        return self.parse(family, lines)
 
     def quarantine(self, family: Family, bad: DataFrame) -> None:
         """Write bad lines of this run and flow, tab-separated with no header."""
@@ -97,26 +108,41 @@ class FeedRun:
             ids = ids.unionByName(self.store.read("run_log").select("log_id"))
         return ids.select(F.coalesce(F.max("log_id"), F.lit(0)).alias("m"))
 
-    def events(self, family: Family, counts: DataFrame) -> DataFrame:
+    @staticmethod
+    def tasks(family: Family, counts: DataFrame) -> DataFrame:
+        """One task per file: ``Load_<family>_<file name>`` with its counts and verdict."""
         step = audit.task_name(F.lit(f"Load_{family.name}_"),
                                F.regexp_extract("file_name", r"([^/]*)$", 1))
-        tasks = counts.select(step.alias("process_step"), "source_rows", "good_rows",
-                              "status_id")
-        above = self.log_above().scalar()
-        return audit.audit_events(tasks, self.run_id, above, F.lit(self.load_time))
+        return counts.select(step.alias("process_step"), "source_rows", "good_rows",
+                             "status_id")
+
+    def events_for(self, tasks: DataFrame) -> DataFrame:
+        """Start and end events of ``tasks``, with ids above everything logged so far."""
+        return audit.audit_events(tasks, self.run_id, self.log_above().scalar(),
+                                  F.lit(self.load_time))
+
+    def events(self, family: Family, counts: DataFrame) -> DataFrame:
+        return self.events_for(self.tasks(family, counts))
 
     def append_events(self, events: DataFrame) -> DataFrame:
         return self.store.append("run_log", events.select(*LOG_COLUMNS))
 
-    def load(self, family: Family, lines: DataFrame | None = None) -> dict[str, DataFrame]:
-        """Truncate-and-load one family; returns target, bad rows and file counts."""
+    def load(self, family: Family, lines: DataFrame | None = None,
+             append_log: bool = True) -> dict[str, DataFrame]:
+        """Truncate-and-load one family; returns target, bad rows and file counts.
+
+        With ``append_log`` false no events are written, so a set of concurrent
+        loads can log all its files at once (one writer for the log table).
+        """
         lines = self.lines(family) if lines is None else lines
         parsed = self.parse_staged(family, lines)
         target = truncate_load(self.store, family.target, conform.good_rows(parsed))
         bad = conform.bad_rows(parsed, family.target)
         self.quarantine(family, bad)
-        counts = audit.file_counts(lines, parsed, family.target)
-        self.append_events(self.events(family, counts))
+        counts = self.store.staged(audit.file_counts(lines, parsed, family.target),
+                                   f"counts-{family.name}")
+        if append_log:
+            self.append_events(self.events(family, counts))
         return {"target": target, "bad": bad, "counts": counts}
 
     def each_family(self, work, families=None, parallel: bool = True) -> list:
@@ -176,25 +202,23 @@ def feed_quarantine(spark: SparkSession, root: str, warehouse: str | None = None
 def feed_file_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Expected, good and bad rows and the verdict of every feed file."""
     run = FeedRun(spark, root, warehouse)
-    out = None
-    for fam in FAMILIES.values():
-        counts = audit.file_counts(run.lines(fam), run.parse(fam), fam.target)
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    return _union(run.each_family(
+        lambda fam: audit.file_counts(run.lines(fam), run.parse(fam), fam.target)))
 
 
 def feed_audit_events(spark: SparkSession, root: str, warehouse: str | None = None,
                       run_id: int = 1) -> DataFrame:
     """Start and end events of every feed file for one run, appended to the run log."""
     run = FeedRun(spark, root, warehouse, run_id)
-    out = None
-    for fam in FAMILIES.values():
+
+    def one(fam: Family) -> DataFrame:
         counts = audit.file_counts(run.lines(fam), run.parse(fam), fam.target)
         step = audit.task_name(F.lit(f"Load_{fam.name}_"),
                                F.regexp_extract("file_name", r"([^/]*)$", 1))
-        tasks = counts.select(step.alias("process_step"), "source_rows", "good_rows",
-                              "status_id")
-        out = tasks if out is None else out.unionByName(tasks)
+        return counts.select(step.alias("process_step"), "source_rows", "good_rows",
+                             "status_id")
+
+    out = _union(run.each_family(one))
     above = run.log_above().scalar()
     events = run.store.staged(audit.audit_events(out, run_id, above, F.lit(run.load_time)),
                               "feed-events")
@@ -209,8 +233,11 @@ def feed_load_set(spark: SparkSession, root: str, warehouse: str | None = None,
     run = FeedRun(spark, root, warehouse, run_id)
     check_single_writer([f.target for f in FAMILIES.values()])
 
+    loads = {}
+
     def one(fam: Family) -> DataFrame:
-        counts = run.load(fam)["counts"]
+        loads[fam.name] = run.load(fam, append_log=False)
+        counts = loads[fam.name]["counts"]
         return counts.agg(
             F.count(F.lit(1)).alias("files"),
             F.coalesce(F.sum("good_rows"), F.lit(0)).cast("long").alias("good_rows"),
@@ -219,7 +246,10 @@ def feed_load_set(spark: SparkSession, root: str, warehouse: str | None = None,
                  "files", "good_rows", "bad_rows",
                  audit.load_verdict(F.col("bad_rows")).alias("status_id"))
 
-    return _union(run.each_family(one, parallel=parallel))
+    summary = run.store.staged(_union(run.each_family(one, parallel=parallel)), "load-set")
+    tasks = _union([run.tasks(f, loads[f.name]["counts"]) for f in FAMILIES.values()])
+    run.append_events(run.store.staged(run.events_for(tasks), "load-set-events"))
+    return summary
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -284,7 +314,7 @@ def category_hierarchy(spark: SparkSession, root: str, warehouse: str | None = N
     first = good.groupBy("category_id").agg(
         F.min(F.struct("file_name", "line_no", "parent_id")).alias("r")).select(
         "category_id", F.col("r.parent_id").alias("parent_id"))
-    resolved = resolve_roots(first, "category_id", "parent_id")
+    resolved = resolve_roots(run.store.staged(first, "categories"), "category_id", "parent_id")
     return resolved.select(
         F.col("id").alias("category_id"), F.col("parent").alias("parent_id"),
         F.col("root_id").cast("int"), "depth", "in_cycle")
@@ -381,10 +411,8 @@ def audit_feed_files(run: FeedRun, target: str = "dbo.LoadAudit") -> DataFrame:
     """Append one load-audit row per feed file; the target issues the identity."""
     from loadwright.operators.changes import identity_append
 
-    counts = None
-    for fam in FAMILIES.values():
-        c = audit.file_counts(run.lines(fam), run.parse(fam), fam.target)
-        counts = c if counts is None else counts.unionByName(c)
+    counts = _union(run.each_family(
+        lambda fam: audit.file_counts(run.lines(fam), run.parse(fam), fam.target)))
     rows = counts.select("file_name", F.col("target_table").alias("table_name"),
                          F.col("good_rows").alias("rows_loaded"),
                          F.lit(run.load_time).cast("timestamp_ntz").alias("loaded_at"))

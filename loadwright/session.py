@@ -90,3 +90,18 @@ def warehouse_dir(spark: SparkSession, source_root: str, warehouse: str | None =
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once to a new Parquet folder in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint`` does, but computes ``df`` a single
+    time (a reliable checkpoint of an unpersisted plan computes it twice), and
+    the copy survives the loss of any executor.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

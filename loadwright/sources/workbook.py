@@ -99,13 +99,12 @@ def workbook_source(spark: SparkSession, paths: str, sheet: str) -> DataFrame:
 
     Columns are the header names found across the workbooks (a header absent
     from a workbook gives NULL there), plus ``file_name`` and ``row_no``.  The
-    opened cells are checkpointed to the shared folder once, so each workbook
+    opened cells are written to the shared folder once, so each workbook
     is parsed a single time.
     """
-    from loadwright.session import shared_dir
+    from loadwright.session import materialize
 
-    shared_dir(spark)
-    cells = sheet_cells(spark, paths, sheet).checkpoint()
+    cells = materialize(sheet_cells(spark, paths, sheet), "workbook-cells")
     first = cells.groupBy("file_name").agg(F.min("row_no").alias("__header_row"))
     headers = cells.join(first, (cells["file_name"] == first["file_name"])
                          & (cells["row_no"] == first["__header_row"]), "left_semi").select(
