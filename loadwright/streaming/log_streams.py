@@ -79,7 +79,7 @@ def log_stream_status(spark: SparkSession, root: str, warehouse: str | None = No
     state = task_status_state(source_stream(spark, root, "run_log"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(status_rows(batch), table, ["queue_id", "etl_task"])
+        upsert_by_key(status_rows(batch), table, ["queue_id", "etl_task"], "queue_id")
 
     query = (state.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation",
@@ -103,7 +103,7 @@ def log_stream_dedup(spark: SparkSession, root: str, warehouse: str | None = Non
         F.min("log_id").alias("log_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, list(LOG_CONTENT))
+        upsert_by_key(batch, table, list(LOG_CONTENT), "queue_id")
 
     query = (lowest.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation",
