@@ -136,3 +136,48 @@ def map_to_target(source: DataFrame, target_columns: Sequence[str]) -> DataFrame
         if t.lower() not in lookup:
             raise ValueError(f"target column {t} has no source column")
     return source.select(*[F.col(f"`{lookup[t.lower()]}`").alias(t) for t in target_columns])
+
+
+def delimited_field(value: Column, sep: str, quote: str = '"') -> Column:
+    """A value as delimited text: NULL is empty; a value holding the separator, the
+    quote, CR or LF is enclosed in quotes with inner quotes doubled."""
+    text = value.cast("string")
+    specials = "[" + "".join("\\" + c if c in "\\^]-[" else c for c in sep + quote) + "\\r\\n]"
+    quoted = F.concat(F.lit(quote), F.replace(text, F.lit(quote), F.lit(quote * 2)), F.lit(quote))
+    return F.coalesce(F.when(text.rlike(specials), quoted).otherwise(text), F.lit(""))
+
+
+def delimited_lines(rows: DataFrame, columns: Sequence[str], order_cols: Sequence[str],
+                    sep: str = "\t", header: bool = True) -> DataFrame:
+    """``columns`` of ``rows`` as numbered text lines (``line_no``, ``line``), header first.
+
+    Lines are numbered in ``order_cols`` order by range partitions plus
+    per-partition offsets (no global window); the header, when wanted, is line 1.
+    """
+    from loadwright.operators.ordered import consecutive_ids
+
+    cols = list(columns)
+    body = rows.select(*[F.col(c) for c in order_cols],
+                       F.concat_ws(sep, *[delimited_field(F.col(c), sep) for c in cols])
+                       .alias("line"))
+    start = 2 if header else 1
+    numbered = consecutive_ids(body, list(order_cols), start, "line_no").select("line_no", "line")
+    if not header:
+        return numbered
+    head = rows.sparkSession.createDataFrame(
+        [(1, sep.join(cols))], "line_no long, line string")
+    return head.unionByName(numbered)
+
+
+def delimited_sink(lines: DataFrame, path: str, line_sep: str = "\r\n") -> DataFrame:
+    """Write numbered lines as a delimited text file (ordered parts); return them read back.
+
+    The rows are range-partitioned and sorted by ``line_no``, so the part files
+    hold the lines in order, each ended by ``line_sep``.
+    """
+    parts = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+    ordered.select("line").write.mode("overwrite").option("lineSep", line_sep).text(path)
+    staged_path = path.rstrip("/") + "_lines"
+    ordered.write.mode("overwrite").parquet(staged_path)
+    return lines.sparkSession.read.parquet(staged_path)

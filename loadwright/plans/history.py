@@ -266,3 +266,25 @@ def process_run(spark: SparkSession, root: str) -> DataFrame:
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
     """Wall-clock and summed task time of every run."""
     return history.run_durations(_status(spark, root))
+
+
+REPORT_COLUMNS = ["queue_id", "etl_task", "process_status", "source_rows", "target_rows",
+                  "process_date", "process_start_time", "process_end_time", "description"]
+
+
+def run_report_export(spark: SparkSession, root: str, warehouse: str | None = None,
+                      calendar_year: int = 2022, calendar_month: int = 3) -> DataFrame:
+    """Write one month's load status as a tab-delimited file with a header and CRLF ends.
+
+    Rows come in start order; a field holding a tab, a quote, CR or LF is quoted
+    with inner quotes doubled, and NULL is empty.  Returns the file's lines,
+    numbered from 1 (the header).
+    """
+    from loadwright.operators.sinks import delimited_lines, delimited_sink
+
+    status = _status(spark, root, calendar_year=calendar_year, calendar_month=calendar_month)
+    lines = delimited_lines(status, REPORT_COLUMNS, ["start_log_id"])
+    report = lines.select("line_no", "line")
+    folder = f"{warehouse_dir(spark, root, warehouse)}/reports/load_status_" \
+             f"{calendar_year:04d}{calendar_month:02d}"
+    return delimited_sink(report, folder)
