@@ -44,25 +44,37 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def staged(self, df: DataFrame, label: str = "stage") -> DataFrame:
+    def _stage_path(self, label: str) -> str:
+        return f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+
+    def staged(self, df: DataFrame, label: str = "stage", path: str | None = None) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return the staged copy.
 
         This cuts the lineage to the sources, so a later overwrite of a table
         that ``df`` was read from is safe, and the staged rows are fixed even if
         the plan holds nondeterministic values.
         """
-        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+        path = path or self._stage_path(label)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                   stage: bool = True) -> DataFrame:
-        """Replace the table's contents with ``df``; return the table as read back."""
-        rows = self.staged(df, name) if stage else df
+        """Replace the table's contents with ``df``; return the table as read back.
+
+        With ``stage`` the new contents are first written completely to a
+        staging folder made by this call, which is removed once the table holds
+        them.
+        """
+        stage_path = self._stage_path(name) if stage else None
+        rows = self.staged(df, name, stage_path) if stage else df
         writer = rows.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        if stage_path:
+            fs, p = self._fs_path(stage_path)
+            fs.delete(p, True)
         return self.read(name, rows.schema)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -64,6 +64,9 @@ def upsert_by_key(batch: DataFrame, table_path: str, keys: Sequence[str],
     staged = spark.read.schema(merged.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(table_path))
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(stage)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
