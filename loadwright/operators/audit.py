@@ -96,3 +96,20 @@ def first_errors(task_errors: DataFrame) -> DataFrame:
         "queue_id", "process_step", F.col("e.error_id").alias("error_id"),
         F.col("e.error_time").alias("error_time"),
         clean_error_message(F.col("e.message")).alias("message"))
+
+
+def counted(df: DataFrame, name: str, bad: Column | None = None):
+    """``df`` with an observation that counts its rows (and ``bad`` rows) as they pass.
+
+    The counts are filled in by whatever action consumes the returned
+    DataFrame, such as the write of a load, so no second pass is needed.
+    Returns (observed DataFrame, Observation); read ``observation.get``
+    after the action.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(name)
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if bad is not None:
+        metrics.append(F.count_if(bad).alias("bad_rows"))
+    return df.observe(obs, *metrics), obs

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators import conform, entities as ent
+from loadwright.operators import audit, conform, entities as ent
 from loadwright.operators.sinks import TableStore, truncate_load
 from loadwright.plans.lists import _log_load
 from loadwright.session import warehouse_dir
@@ -49,8 +49,9 @@ def entity_export_load(spark: SparkSession, root: str, warehouse: str | None = N
     """Load one entity table into a typed target, each entity once; logs the load."""
     t = SourceTables(spark, root)
     store = TableStore(spark, warehouse_dir(spark, root, warehouse))
-    loaded = truncate_load(store, target, _device_rows(t, table, target))
-    _log_load(spark, t, store, f"Load_{table}", loaded, run_id, load_time)
+    rows, seen = audit.counted(_device_rows(t, table, target), f"load-{table}")
+    loaded = truncate_load(store, target, rows)
+    _log_load(spark, t, store, f"Load_{table}", seen.get["rows"], run_id, load_time)
     return loaded
 
 

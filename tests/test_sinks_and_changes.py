@@ -114,3 +114,13 @@ def test_apply_changes(spark):
     assert set(by_id) == {1, outcome[5][1], outcome[7][1]}
     assert by_id[1]["ows_Title"] == "late" and by_id[1]["ows_Status"] == "Done"
     assert by_id[outcome[5][1]]["ows_Title"] == "new"
+
+
+def test_counted_rows_arrive_with_the_write(spark):
+    from loadwright.operators.audit import counted
+
+    s = store(spark)
+    rows, seen = counted(spark.range(25).withColumn("bad", F.col("id") % 5 == 0), "t",
+                         bad=F.col("bad"))
+    sinks.truncate_load(s, "C", rows)
+    assert seen.get == {"rows": 25, "bad_rows": 5}
