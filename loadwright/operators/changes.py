@@ -44,3 +44,18 @@ def delete_by_key(current: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     on = list(on)
     wanted = keys.select(*on).dropna()
     return current.join(wanted, on, "left_anti")
+
+
+def update_where(store: TableStore, table: str, assignments: dict, where) -> DataFrame:
+    """``UPDATE table SET col = expr, ... WHERE where`` as one projection and a rewrite.
+
+    Every assignment is computed from the old row (one ``select`` of
+    ``when(where, new).otherwise(old)``), so assignments do not see each other;
+    rows where ``where`` is NULL are left as they are.
+    """
+    current = store.read(table)
+    hit = F.coalesce(where, F.lit(False))
+    new = current.select(*[
+        F.when(hit, assignments[c]).otherwise(F.col(c)).cast(current.schema[c].dataType).alias(c)
+        if c in assignments else F.col(c) for c in current.columns])
+    return store.overwrite(table, new)

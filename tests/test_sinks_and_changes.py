@@ -124,3 +124,11 @@ def test_counted_rows_arrive_with_the_write(spark):
                          bad=F.col("bad"))
     sinks.truncate_load(s, "C", rows)
     assert seen.get == {"rows": 25, "bad_rows": 5}
+
+
+def test_update_where_sees_old_values(spark):
+    s = store(spark)
+    sinks.truncate_load(s, "U", spark.createDataFrame(
+        [(1, 10, 1), (2, 20, 2), (3, None, 3)], "k int, a int, b int"))
+    out = changes.update_where(s, "U", {"a": F.col("b"), "b": F.col("a")}, F.col("a") > 5)
+    assert sorted(out.collect()) == [(1, 1, 10), (2, 2, 20), (3, None, 3)]
