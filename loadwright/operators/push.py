@@ -54,47 +54,42 @@ def _send_chunk(sender: Sender, list_name: str, chunk: pd.DataFrame, n: int,
 def _send_partition(sender: Sender, chunk_size: int, retry_pause: float):
     """Per task: stream the sorted rows, sending each full chunk as soon as it fills.
 
-    At most one partial chunk is held between Arrow batches, so memory stays at
-    one batch plus one chunk whatever the partition size.
+    Rows arrive sorted by list, so only the last list of a batch can still
+    grow; at most one partial chunk of it is carried into the next batch, and
+    memory stays at one batch plus one chunk whatever the partition size.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         base = (ctx.partitionId() if ctx is not None else 0) << CHUNK_BITS
-        pending: pd.DataFrame | None = None
         sent: dict[str, int] = {}
 
-        def flush(frame: pd.DataFrame, keep_tail: bool):
+        def send_all(frame: pd.DataFrame, keep_tail: bool):
+            """Send the full chunks of ``frame``; return (outcomes, rows left over)."""
+            outcomes, tail = [], None
             groups = list(frame.groupby("list_name", sort=False))
-            tail = None
             for gi, (name, group) in enumerate(groups):
-                last = gi == len(groups) - 1
-                full = len(group) // chunk_size * chunk_size
-                upto = full if (keep_tail and last) else len(group)
+                hold = keep_tail and gi == len(groups) - 1
+                upto = len(group) // chunk_size * chunk_size if hold else len(group)
                 for start in range(0, upto, chunk_size):
                     n = sent.get(name, 0)
                     sent[name] = n + 1
-                    yield _send_chunk(sender, name, group.iloc[start:start + chunk_size],
-                                      base + n, retry_pause)
-                if keep_tail and last and upto < len(group):
+                    outcomes.append(_send_chunk(sender, name,
+                                                group.iloc[start:start + chunk_size],
+                                                base + n, retry_pause))
+                if hold and upto < len(group):
                     tail = group.iloc[upto:]
-            yield tail
+            return outcomes, tail
 
+        pending: pd.DataFrame | None = None
         for batch in batches:
             frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-            pending = None
-            for out in flush(frame, keep_tail=True):
-                if out is None:
-                    continue
-                if "error_code" in out.columns:
-                    yield out
-                else:
-                    pending = out
+            outcomes, pending = send_all(frame, keep_tail=True)
+            yield from outcomes
         if pending is not None and not pending.empty:
-            for out in flush(pending, keep_tail=False):
-                if out is not None:
-                    yield out
+            outcomes, _ = send_all(pending, keep_tail=False)
+            yield from outcomes
     return run
 
 
