@@ -119,10 +119,25 @@ def clean_line(line: Column) -> Column:
         no_bom)
 
 
+# Marks field boundaries while splitting; a private-use character that feed text
+# does not normally hold.  Lines that do hold it take the slower regex split.
+FIELD_MARK = "\ue000"
+
+
 def split_outside_quotes(line: Column, delimiter: str) -> Column:
-    """Split on ``delimiter`` where it is not inside double quotes; keeps empty fields."""
+    """Split on ``delimiter`` where it is not inside double quotes; keeps empty fields.
+
+    Linear in the line length: the line is cut at its quote characters, the
+    delimiter is replaced by a mark only in the segments outside quotes (the
+    even ones), and the rejoined line is split at the marks.
+    """
+    segments = F.split(line, '"', -1)
+    marked = F.transform(segments, lambda seg, i: F.when(
+        i % 2 == 0, F.replace(seg, F.lit(delimiter), F.lit(FIELD_MARK))).otherwise(seg))
+    fast = F.split(F.array_join(marked, '"'), FIELD_MARK, -1)
     quoted = "\\Q" + delimiter + "\\E"
-    return F.split(line, quoted + '(?=(?:[^"]*"[^"]*")*[^"]*\\z)', -1)
+    slow = F.split(line, quoted + '(?=(?:[^"]*"[^"]*")*[^"]*\\z)', -1)
+    return F.when(F.instr(line, FIELD_MARK) > 0, slow).otherwise(fast)
 
 
 def unquote(field_value: Column) -> Column:
@@ -245,11 +260,13 @@ def parse_lines(lines: DataFrame, columns: Sequence[TargetColumn], fmt: FeedForm
     data = cleaned.where(F.col("__clean") != "")
     if fmt.header:
         data = data.where(F.col("line_no") != 1)
+    data = data.select(*keys, "__clean",
+                       split_outside_quotes(F.col("__clean"), fmt.delimiter).alias("__fields"))
     data = data.select(
         *keys,
-        ((F.size(split_outside_quotes(F.col("__clean"), fmt.delimiter)) != len(cols))
-         | ~quotes_balanced(F.col("__clean"))).alias("__malformed"),
-        split_outside_quotes(F.col("__clean"), fmt.delimiter).alias("__fields"))
+        ((F.size("__fields") != len(cols)) | ~quotes_balanced(F.col("__clean")))
+        .alias("__malformed"),
+        "__fields")
 
     raw_names = [f"__raw{i}" for i in range(len(cols))]
     val_names = [f"__val{i}" for i in range(len(cols))]
