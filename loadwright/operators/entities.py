@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.text import plain_double, xml_escape
+from loadwright.functions.times import ntz
 from loadwright.operators.requests import GUID_PATTERN
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -41,7 +42,7 @@ def utc_time(text: Column) -> Column:
     zoned = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
     instant = F.try_to_timestamp(zoned)
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
-                           F.lit(EPOCH).cast("timestamp_ntz"))
+                           ntz(EPOCH))
 
 
 def typed_property(prop: Column) -> dict[str, Column]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.codes import status_name, task_outcome, task_status_name
+from loadwright.functions.times import ntz
 from loadwright.operators.ordered import kth_largest, running_max_before
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -120,7 +121,7 @@ def latest_run(run_log: DataFrame, requests: DataFrame, processes: DataFrame) ->
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 to a zone-free time, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH), ts)
+    micros = F.timestamp_diff("MICROSECOND", ntz(EPOCH), ts)
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
@@ -326,7 +327,7 @@ def split_for_archive(run_log: DataFrame, row_limit: int, now: Column,
     """
     cutoff = kth_largest(run_log, "log_id", row_limit)
     in_log = cutoff.isNull() | (F.col("log_id") >= cutoff)
-    expired = F.col("process_date") < F.add_months(now, -12 * expiry_years).cast("timestamp_ntz")
+    expired = F.col("process_date") < F.timestamp_add("YEAR", F.lit(-expiry_years), now)
     tagged = run_log.withColumn("location", F.when(in_log, "log").otherwise("archive"))
     return tagged.where((F.col("location") == "log") | ~expired).withColumn(
         "archive_year",

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.times import ntz
 from loadwright.operators import audit, conform
 from loadwright.operators.conform import FeedFormat
 from loadwright.operators.sinks import TableStore, check_single_writer, truncate_load
@@ -85,7 +86,7 @@ class FeedRun:
         """The lazy parse of the family's lines (see :meth:`parse`)."""
         lines = self.lines(family) if lines is None else lines
         return conform.parse_lines(lines, self.schema(family.target), fmt or family.fmt,
-                                   F.lit(self.load_time))
+                                   ntz(self.load_time))
 
     def schema(self, target: str) -> list:
         """The target's column catalog, read once per run."""
@@ -119,7 +120,7 @@ class FeedRun:
     def events_for(self, tasks: DataFrame) -> DataFrame:
         """Start and end events of ``tasks``, with ids above everything logged so far."""
         return audit.audit_events(tasks, self.run_id, self.log_above().scalar(),
-                                  F.lit(self.load_time))
+                                  ntz(self.load_time))
 
     def events(self, family: Family, counts: DataFrame) -> DataFrame:
         return self.events_for(self.tasks(family, counts))
@@ -220,7 +221,7 @@ def feed_audit_events(spark: SparkSession, root: str, warehouse: str | None = No
 
     out = _union(run.each_family(one))
     above = run.log_above().scalar()
-    events = run.store.staged(audit.audit_events(out, run_id, above, F.lit(run.load_time)),
+    events = run.store.staged(audit.audit_events(out, run_id, above, ntz(run.load_time)),
                               "feed-events")
     run.append_events(events)
     return events.select("queue_id", "process_step", "status_id", "rows_affected",
@@ -378,7 +379,7 @@ def reload_period(run: FeedRun, family: Family, lines: DataFrame, delete_when) -
         [(f"Delete_{family.target}", 0, removed, 2)],
         "process_step string, source_rows long, good_rows long, status_id smallint")
     above = run.log_above().scalar()
-    run.append_events(audit.audit_events(delete_task, run.run_id, above, F.lit(run.load_time)))
+    run.append_events(audit.audit_events(delete_task, run.run_id, above, ntz(run.load_time)))
     counts = run.store.staged(audit.file_counts(lines, parsed, family.target), "reload-counts")
     run.append_events(run.events(family, counts))
     return target
@@ -402,7 +403,7 @@ def copy_table(run: FeedRun, source: DataFrame, target: str,
         [(task or f"Copy_{target}", expected, done, 2)],
         "process_step string, source_rows long, good_rows long, status_id smallint")
     above = run.log_above().scalar()
-    run.append_events(audit.audit_events(task_df, run.run_id, above, F.lit(run.load_time)))
+    run.append_events(audit.audit_events(task_df, run.run_id, above, ntz(run.load_time)))
     lookup = {c.lower(): c for c in loaded.columns}
     return loaded.select(*[F.col(f"`{lookup[c.lower()]}`").alias(c) for c in source.columns])
 
@@ -415,7 +416,7 @@ def audit_feed_files(run: FeedRun, target: str = "dbo.LoadAudit") -> DataFrame:
         lambda fam: audit.file_counts(run.lines(fam), run.parse(fam), fam.target)))
     rows = counts.select("file_name", F.col("target_table").alias("table_name"),
                          F.col("good_rows").alias("rows_loaded"),
-                         F.lit(run.load_time).cast("timestamp_ntz").alias("loaded_at"))
+                         ntz(run.load_time).alias("loaded_at"))
     staged = run.store.staged(rows, "audit-rows")
     appended = identity_append(run.store, target, staged.drop("file_name"), "audit_id")
     return appended

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.times import ntz
 from loadwright.operators import catalog, history, requests as reqops
 from loadwright.operators.sinks import TableStore
 from loadwright.session import warehouse_dir
@@ -218,7 +219,7 @@ def close_open_tasks(spark: SparkSession, root: str, warehouse: str | None = Non
     log = t("run_log")
     if store.exists("run_log"):
         log = log.unionByName(store.read("run_log").select(*log.columns))
-    when = F.lit(closing_time) if closing_time else F.localtimestamp()
+    when = ntz(closing_time) if closing_time else F.localtimestamp()
     open_tasks = history.open_tasks_of_stopped_runs(log, t("requests"))
     events = history.stopped_events(open_tasks, log.select(F.max("log_id")).scalar(), when)
     store.append("run_log", events.select(*history_log_columns()))
@@ -247,7 +248,7 @@ def archive_log(spark: SparkSession, root: str, warehouse: str | None = None,
     """
     t = SourceTables(spark, root)
     store = TableStore(spark, warehouse_dir(spark, root, warehouse))
-    tagged = store.staged(history.split_for_archive(t("run_log"), row_limit, F.lit(now),
+    tagged = store.staged(history.split_for_archive(t("run_log"), row_limit, ntz(now),
                                                     expiry_years), "archive-split")
     cols = history_log_columns()
     store.overwrite("run_log_archive", tagged.where(F.col("location") == "archive").select(

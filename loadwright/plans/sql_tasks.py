@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.times import ntz, ntz_text
 from loadwright.operators import audit, conform
 from loadwright.operators.sql import Statement, bind_from_query, run_batch
 from loadwright.plans.feeds import FAMILIES, LOG_COLUMNS, FeedRun
@@ -55,7 +56,7 @@ def sql_batch_run(spark: SparkSession, root: str, warehouse: str | None = None,
                            F.lit(0).cast("long").alias("source_rows"),
                            F.lit(0).cast("long").alias("good_rows"), "status_id")
     events = run.store.staged(audit.audit_events(tasks, run_id, run.log_above().scalar(),
-                                                 F.lit(run.load_time)), "sql-batch-events")
+                                                 ntz(run.load_time)), "sql-batch-events")
     run.append_events(events.select(*LOG_COLUMNS))
     ids = events.groupBy("process_step").agg(F.min("log_id").alias("start_log_id"),
                                              F.max("log_id").alias("end_log_id"))
@@ -67,11 +68,11 @@ BEGIN
   DECLARE max_depth INT DEFAULT 100;
   WITH RECURSIVE subtree(category_id, parent_id, depth) AS (
     SELECT category_id, parent_id, 0 FROM account_categories
-    WHERE category_id = :root_id AND valid_from <= :as_of
+    WHERE category_id = :root_id AND valid_from <= CAST(:as_of AS TIMESTAMP_NTZ)
     UNION ALL
     SELECT c.category_id, c.parent_id, s.depth + 1
     FROM account_categories c JOIN subtree s ON c.parent_id = s.category_id
-    WHERE c.valid_from <= :as_of AND s.depth < max_depth
+    WHERE c.valid_from <= CAST(:as_of AS TIMESTAMP_NTZ) AND s.depth < max_depth
   )
   SELECT category_id, min(parent_id) AS parent_id, min(depth) AS depth
   FROM subtree GROUP BY category_id;
@@ -106,4 +107,4 @@ def sql_routine_call(spark: SparkSession, root: str, warehouse: str | None = Non
     first.createOrReplaceTempView("account_categories")
     if root_id is None:
         root_id = bind_from_query(spark, ROOT_CATEGORY_SQL, {"root_id": "int32"})["root_id"]
-    return spark.sql(CATEGORY_SUBTREE_ROUTINE, args={"root_id": root_id, "as_of": as_of})
+    return spark.sql(CATEGORY_SUBTREE_ROUTINE, args={"root_id": root_id, "as_of": ntz_text(as_of)})
