@@ -13,7 +13,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+LINE_SCHEMA = "file_name string, line_no long, line string"
+
+
+def _decode_files(encoding: str):
+    import re
+
+    import pandas as pd
+
+    breaks = re.compile(r"\r\n|\n|\r")
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                text = bytes(content).decode(encoding)
+                lines = breaks.split(text)
+                if lines and lines[-1] == "":
+                    lines.pop()
+                yield pd.DataFrame({"file_name": [path] * len(lines),
+                                    "line_no": range(1, len(lines) + 1), "line": lines})
+    return run
+
+
+def read_lines(spark: SparkSession, path: str, glob: str | None = None,
+               encoding: str = "utf-8") -> DataFrame:
     """Every line of the text files at ``path`` with its file and 1-based line number.
 
     ``path`` may be a folder (every file in it, which is how a folder source
@@ -21,9 +44,21 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     in LF, CRLF or CR; the ending is not part of the line.  The read is
     written once to the shared folder so both numbering passes see the same
     rows.
+
+    Files in another ``encoding`` (a code page such as ``cp1252``, or
+    ``utf-16``) cannot be split by byte ranges; each is decoded whole in its
+    own task.
     """
     from loadwright.session import materialize
 
+    if encoding.lower().replace("_", "-") not in ("utf-8", "utf8"):
+        files = spark.read.format("binaryFile")
+        if glob:
+            files = files.option("pathGlobFilter", glob)
+        found = files.load(path).select("path", "content")
+        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return found.repartition(parts, "path").mapInPandas(_decode_files(encoding), LINE_SCHEMA)
+
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)

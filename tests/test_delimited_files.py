@@ -39,3 +39,17 @@ def test_read_lines_feed_the_parser(spark):
                                  F.lit(None).cast("timestamp_ntz"))
     got = sorted((r["line_no"], r["reason"]) for r in parsed.collect())
     assert got == [(2, None), (3, None), (4, "conversion")]
+
+
+def test_code_page_and_utf16_files(spark):
+    folder = tempfile.mkdtemp(prefix="feed-files-")
+    # Made-up lines with characters outside ASCII.
+    lines = ["id,name", "1,Café Nord", "2,Škoda"]
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write("\r\n".join(lines[:2]).encode("cp1252") + b"\r\n")
+    got = read_lines(spark, folder, "a.csv", encoding="cp1252").collect()
+    assert sorted((r["line_no"], r["line"]) for r in got) == [(1, "id,name"), (2, "1,Café Nord")]
+    with open(os.path.join(folder, "b.csv"), "wb") as f:
+        f.write("\r\n".join(lines).encode("utf-16"))
+    got = read_lines(spark, folder, "b.csv", encoding="utf-16").collect()
+    assert sorted((r["line_no"], r["line"]) for r in got) == list(enumerate(lines, 1))
