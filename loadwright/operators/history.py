@@ -321,8 +321,9 @@ def split_for_archive(run_log: DataFrame, row_limit: int, now: Column,
                       expiry_years: int) -> DataFrame:
     """Tag each event 'log' (the newest ``row_limit`` by log_id) or 'archive'.
 
-    The cutoff is the ``row_limit``-th highest log_id, found by bucketed counting
-    (:func:`kth_largest`) rather than by gathering the newest rows in one task.
+    The cutoff is the ``row_limit``-th highest log_id, found by distributed
+    selection (:func:`kth_largest`) rather than by gathering the newest rows in
+    one task.
     Archived events older than ``now - expiry_years`` are removed.
     """
     cutoff = kth_largest(run_log, "log_id", row_limit)

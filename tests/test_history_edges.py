@@ -113,3 +113,20 @@ def test_close_open_tasks_twice_adds_nothing(spark):
     again = history.open_tasks_of_stopped_runs(log.unionByName(events.select(*log.columns)),
                                                stopped)
     assert again.count() == 0
+
+
+def test_archive_split_keeps_newest_and_expires_old(spark, small_root):
+    from loadwright.functions.times import ntz
+    from loadwright.session import read_table
+
+    log = read_table(spark, small_root, "run_log")
+    ids = sorted((r["log_id"] for r in log.select("log_id").collect()), reverse=True)
+    now = dt.datetime(2030, 1, 1)
+    out = history.split_for_archive(log, 100, ntz(now), expiry_years=10).collect()
+    kept = sorted(r["log_id"] for r in out if r["location"] == "log")
+    assert kept == sorted(ids[:100])
+    archived = [r for r in out if r["location"] == "archive"]
+    assert all(r["process_date"] >= dt.datetime(2020, 1, 1) for r in archived)
+    assert all(r["archive_year"] == r["process_date"].year for r in archived)
+    old = log.where(log["process_date"] < dt.datetime(2020, 1, 1)).select("log_id").collect()
+    assert {r["log_id"] for r in old}.isdisjoint({r["log_id"] for r in archived})
