@@ -226,6 +226,31 @@ def default_value(col: TargetColumn, load_time: Column) -> Column | None:
 
 # ---------------------------------------------------------------- the whole line
 
+# Escapes and named line ends accepted in file settings, with the text they stand for.
+LINE_END_NAMES = {"{CR}{LF}": "\r\n", "{LF}": "\n", "{CR}": "\r"}
+
+
+def resolve_delimiter(name: str) -> str:
+    """A column delimiter from its setting.
+
+    ``\\t`` and ``Tab {t}`` mean tab; a name ending in a braced character, such as
+    ``Comma {,}`` or ``Vertical Bar {|}``, means that character; anything else is
+    taken literally.
+    """
+    text = name.strip() if name.strip() else name
+    if text in ("\\t", "\t") or text.lower() == "tab {t}":
+        return "\t"
+    m = re.fullmatch(r".*\{(.)\}", text)
+    if m:
+        return "\t" if m.group(1) == "t" else m.group(1)
+    return name
+
+
+def resolve_line_end(name: str) -> str:
+    """A row delimiter from its setting: ``{CR}{LF}``, ``{LF}``, ``{CR}`` or literal text."""
+    return LINE_END_NAMES.get(name.strip().upper(), name)
+
+
 @dataclass
 class FeedFormat:
     """How a family of delimited files is laid out."""

@@ -129,14 +129,20 @@ class FeedRun:
         return self.store.append("run_log", events.select(*LOG_COLUMNS))
 
     def load(self, family: Family, lines: DataFrame | None = None,
-             append_log: bool = True) -> dict[str, DataFrame]:
+             append_log: bool = True, abort_on_bad_rows: bool = False) -> dict[str, DataFrame]:
         """Truncate-and-load one family; returns target, bad rows and file counts.
 
         With ``append_log`` false no events are written, so a set of concurrent
         loads can log all its files at once (one writer for the log table).
+        With ``abort_on_bad_rows`` a load that has any bad line stops before the
+        target is touched; by default good rows load and the file is Failed.
         """
         lines = self.lines(family) if lines is None else lines
         parsed = self.parse_staged(family, lines)
+        if abort_on_bad_rows:
+            bad_count = parsed.where(F.col("reason").isNotNull()).count()
+            if bad_count:
+                raise ValueError(f"{bad_count} bad lines for {family.target}; target left as is")
         target = truncate_load(self.store, family.target, conform.good_rows(parsed))
         bad = conform.bad_rows(parsed, family.target)
         self.quarantine(family, bad)

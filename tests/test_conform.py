@@ -91,3 +91,28 @@ def test_snake_case_names():
     assert conform.snake_case("CostCentreID") == "cost_centre_id"
     assert conform.snake_case("RowGuid") == "row_guid"
     assert conform.snake_case("IsActive") == "is_active"
+
+
+def test_delimiter_and_line_end_names():
+    assert conform.resolve_delimiter("Tab {t}") == "\t"
+    assert conform.resolve_delimiter("\\t") == "\t"
+    assert conform.resolve_delimiter("Comma {,}") == ","
+    assert conform.resolve_delimiter("Vertical Bar {|}") == "|"
+    assert conform.resolve_delimiter(";") == ";"
+    assert conform.resolve_line_end("{CR}{LF}") == "\r\n"
+    assert conform.resolve_line_end("{LF}") == "\n"
+
+
+def test_abort_on_bad_rows_leaves_target_untouched(spark, small_root):
+    import os
+    import uuid
+
+    import pytest
+
+    from loadwright.plans.feeds import FAMILIES, FeedRun
+    from loadwright.session import shared_dir
+
+    run = FeedRun(spark, small_root, os.path.join(shared_dir(spark), "abort-" + uuid.uuid4().hex))
+    with pytest.raises(ValueError):
+        run.load(FAMILIES["journal"], abort_on_bad_rows=True)
+    assert not run.store.exists(FAMILIES["journal"].target)
