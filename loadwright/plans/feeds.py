@@ -97,9 +97,15 @@ class FeedRun:
     def parse_staged(self, family: Family, lines: DataFrame | None = None) -> DataFrame:
         return self.parse(family, lines)
 
-    def quarantine(self, family: Family, bad: DataFrame) -> None:
-        """Write bad lines of this run and flow, tab-separated with no header."""
+    def quarantine(self, family: Family, bad: DataFrame, batch: int | None = None) -> None:
+        """Write bad lines of this run and flow, tab-separated with no header.
+
+        A streaming load passes its micro-batch id, so each batch has its own
+        folder and a replayed batch rewrites only its own lines.
+        """
         path = f"{self.store.root}/quarantine/run={self.run_id}/flow={family.name}"
+        if batch is not None:
+            path += f"/batch={batch}"
         bad.write.mode("overwrite").csv(path, sep="\t", header=False)
 
     def log_above(self) -> DataFrame:

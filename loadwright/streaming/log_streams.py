@@ -121,13 +121,16 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
     """Load feed files as they land, each file once, appending per file.
 
     A micro-batch skips files already in the ingest ledger, parses the rest
-    with the family's rules, appends good rows to the stream target,
-    quarantines bad lines, logs per-file events and then records the files in
-    the ledger.  A replayed batch finds its files in the ledger (or, if it
-    failed after appending, in the target) and loads nothing twice.
+    with the family's rules, and writes everything it produces keyed by its
+    batch id: good rows into the target's partition for the batch, bad lines
+    into the batch's quarantine folder, and the files into the ledger's
+    partition for the batch, each by overwrite.  Its start and end events are
+    appended last, unless the log already holds that batch's events.  A batch
+    replayed after a failure therefore rewrites the same partitions and loads
+    no file twice.
     """
     from loadwright.operators import audit, conform
-    from loadwright.plans.feeds import FAMILIES, FeedRun
+    from loadwright.plans.feeds import FAMILIES, LOG_COLUMNS, FeedRun
 
     run = FeedRun(spark, root, warehouse, run_id, load_time)
     fam = FAMILIES[family]
@@ -136,27 +139,39 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
     lines = source_stream(spark, root, "landing_lines").where(
         F.col("file_name").startswith(fam.folder))
 
+    def write_batch(name: str, rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("ingest_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch")
+         .parquet(run.store.path(name)))
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        done = None
-        for name in (ledger, target):
-            if run.store.exists(name):
-                names = run.store.read(name).select("file_name")
-                done = names if done is None else done.unionByName(names)
-        new_lines = batch if done is None else batch.join(done.distinct(), "file_name",
-                                                          "left_anti")
+        new_lines = batch
+        if run.store.exists(ledger):
+            earlier = run.store.read(ledger).where(F.col("ingest_batch") != batch_id)
+            new_lines = batch.join(earlier.select("file_name").distinct(), "file_name",
+                                   "left_anti")
         new_lines = run.store.staged(new_lines, f"ingest-{batch_id}")
         if new_lines.isEmpty():
             return
         parsed = run.parse_staged(fam, new_lines)
-        run.store.append(target, conform.good_rows(parsed))
-        run.quarantine(fam, conform.bad_rows(parsed, fam.target))
+        write_batch(target, conform.good_rows(parsed), batch_id)
+        run.quarantine(fam, conform.bad_rows(parsed, fam.target), batch=batch_id)
         counts = run.store.staged(audit.file_counts(new_lines, parsed, fam.target), "ingest")
-        run.append_events(run.events(fam, counts))
-        run.store.append(ledger, counts.select("file_name", "good_rows", "bad_rows"))
+        write_batch(ledger, counts.select("file_name", "good_rows", "bad_rows"), batch_id)
+        tasks = run.tasks(fam, counts)
+        if run.store.exists("run_log"):
+            logged = run.store.read("run_log").where(F.col("queue_id") == run_id).join(
+                tasks.select("process_step"), "process_step", "left_semi")
+            if not logged.isEmpty():
+                return
+        run.append_events(run.store.staged(run.events_for(tasks), "ingest-events")
+                          .select(*LOG_COLUMNS))
 
     query = (lines.writeStream.foreachBatch(ingest)
              .option("checkpointLocation",
                      _checkpoint(spark, root, f"feed_stream_{family}", warehouse)))
     query = query.trigger(availableNow=True) if trigger_available_now else query
     query.start().awaitTermination()
-    return run.store.read(target)
+    if not run.store.exists(target):
+        return spark.createDataFrame([], conform.good_rows(run.parse_plan(fam)).schema)
+    return run.store.read(target).drop("ingest_batch")

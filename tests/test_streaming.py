@@ -37,3 +37,26 @@ def test_feed_stream_loads_each_file_once(spark, small_root):
     first = log_streams.feed_stream_ingest(spark, small_root, wh).count()
     again = log_streams.feed_stream_ingest(spark, small_root, wh).count()
     assert first == again > 0
+
+
+def test_feed_stream_replay_of_a_batch_loads_nothing_twice(spark, small_root):
+    import shutil
+
+    from loadwright.plans.feeds import FAMILIES, FeedRun
+
+    wh = warehouse(spark)
+    first = sorted(map(repr, log_streams.feed_stream_ingest(spark, small_root, wh)
+                       .drop("row_guid").collect()))
+    # Forget that the query ran (its checkpoint only), as after a lost commit:
+    # the batch is replayed against the tables it already wrote.
+    checkpoints = os.path.join(wh.replace("file:", ""), "_checkpoints")
+    shutil.rmtree(checkpoints)
+    again = sorted(map(repr, log_streams.feed_stream_ingest(spark, small_root, wh)
+                       .drop("row_guid").collect()))
+    assert again == first
+    run = FeedRun(spark, small_root, wh)
+    log = run.store.read("run_log").collect()
+    assert len(log) == len({(r["process_step"], r["status_id"]) for r in log})
+    files = {r["file_name"] for r in run.store.read("stream.journal_files").collect()}
+    assert len(run.store.read("stream.journal_files").collect()) == len(files)
+    assert FAMILIES["journal"].folder in next(iter(files))
