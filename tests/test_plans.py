@@ -77,3 +77,9 @@ def test_partial_aggregation_before_the_shuffle(spark, small_root):
     agg = r"(HashAggregate|SortAggregate|ObjectHashAggregate)"
     assert re.search(agg + r"[^\n]*\n[^\n]*Exchange hashpartitioning", p) or \
         p.count("Aggregate") >= 2
+
+
+def test_feed_family_prefix_reaches_the_scan(spark, small_root):
+    run = FeedRun(spark, small_root)
+    p = plan(run.parse_plan(FAMILIES["fxrate"]))
+    assert re.search(r"PushedFilters: \[[^\]]*StringStartsWith\(file_name,/landing/fxrate/\)", p)
