@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file is plain SQL over the source tables, registered as
 views under their own names.  A file may embed another by writing
-``{{other}}``; it is replaced by that file's text.
+``{{other}}``; it is replaced by that file's text.  Shared pieces that are not
+queries themselves live in ``sql/parts/``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,15 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
+def _text(name: str) -> str:
+    folder = resources.files("loadwright.plans") / "sql"
+    path = folder / f"{name}.sql"
+    if not path.is_file():
+        path = folder / "parts" / f"{name}.sql"
+    return path.read_text()
+
+
 def expected_sql(name: str) -> str:
-    text = (resources.files("loadwright.plans") / "sql" / f"{name}.sql").read_text()
+    text = _text(name)
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
     return _TOKEN.sub(lambda m: expected_sql(m.group(1)), text).strip()

@@ -1,6 +1,6 @@
 -- AssetRegister items (no folders) typed by the field catalog's view rules.
 WITH i AS (
-  SELECT item FROM list_items
+  SELECT item FROM ({{list_items_once}}) li
   WHERE list_name = 'AssetRegister' AND item['ows_ContentType'] IS DISTINCT FROM 'Folder'
 ), v AS (
   SELECT nullif(item['ows_ID'], '') AS id, nullif(item['ows_Title'], '') AS title,

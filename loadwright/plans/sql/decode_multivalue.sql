@@ -2,7 +2,7 @@
 WITH a AS (
   SELECT i.list_name, TRY_CAST(i.item['ows_ID'] AS BIGINT) AS item_id,
          substr(e.key, 5) AS field, e.value AS v
-  FROM (SELECT list_name, item, unnest(map_entries(item)) AS e FROM list_items) i
+  FROM (SELECT list_name, item, unnest(map_entries(item)) AS e FROM ({{list_items_once}}) li) i
   WHERE starts_with(e.key, 'ows_') AND e.value <> ''
 ), f AS (SELECT DISTINCT list_name, name AS field, type FROM list_fields
          WHERE type IN ('MultiChoice', 'Lookup', 'User')),

@@ -1,7 +1,7 @@
 -- Items using each choice value of Choice and MultiChoice fields, and catalog membership.
 WITH a AS (
   SELECT i.list_name, i.item['ows_ID'] AS item_id, substr(e.key, 5) AS field, e.value AS v
-  FROM (SELECT list_name, item, unnest(map_entries(item)) AS e FROM list_items
+  FROM (SELECT list_name, item, unnest(map_entries(item)) AS e FROM ({{list_items_once}}) li
         WHERE item['ows_ContentType'] IS DISTINCT FROM 'Folder') i
   WHERE starts_with(e.key, 'ows_') AND e.value <> ''
 ), f AS (

@@ -4,7 +4,7 @@ WITH i AS (
          CASE WHEN strpos(item['ows_FileRef'], '#') > 0
               THEN substr(item['ows_FileRef'], strpos(item['ows_FileRef'], '#') + 1) END AS path,
          item['ows_ContentType'] AS ct
-  FROM list_items WHERE list_name = 'ChangeRequests'
+  FROM ({{list_items_once}}) li WHERE list_name = 'ChangeRequests'
 )
 SELECT item_id, path,
        regexp_extract(path, '^(.*)/[^/]*$', 1) = 'sites/finance/Lists/ChangeRequests/2021' AS direct

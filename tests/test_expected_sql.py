@@ -2,7 +2,7 @@
 
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duckdb_rows
 from loadwright.plans import entities, feeds, history, lists
 from loadwright.plans.expected import available, expected_sql
 from loadwright.streaming import log_streams
@@ -22,9 +22,19 @@ def test_matches_expected(spark, small_root, name):
     assert_same_rows(job(name)(spark, small_root), small_root, expected_sql(name))
 
 
+# Columns follow the field catalog's order, which the odd copy of the catalog
+# shuffles; there the content is compared with the columns in the SQL's order.
+CATALOG_ORDERED = {"asset_register_load"}
+
+
 @pytest.mark.parametrize("name", available())
 def test_matches_expected_on_odd_rows(spark, odd_root, name):
-    assert_same_rows(job(name)(spark, odd_root), odd_root, expected_sql(name))
+    df = job(name)(spark, odd_root)
+    if name in CATALOG_ORDERED:
+        cols, _ = duckdb_rows(odd_root, expected_sql(name))
+        assert sorted(df.columns) == sorted(cols)
+        df = df.select(*cols)
+    assert_same_rows(df, odd_root, expected_sql(name))
 
 
 def test_latest_run_keeps_start_order(spark, small_root):
