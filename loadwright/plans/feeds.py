@@ -66,10 +66,17 @@ class FeedRun:
             self.load_time = dt.datetime.now().replace(microsecond=0)
 
     def lines(self, family: Family, file_like: str | None = None) -> DataFrame:
+        """The family's landing lines, one row per (file, line number).
+
+        Rows repeating a file and line number are copies of one physical line
+        and load once.
+        """
         lines = self.tables("landing_lines")
         if file_like is not None:
-            return lines.where(F.col("file_name").like(file_like))
-        return lines.where(F.col("file_name").startswith(family.folder))
+            lines = lines.where(F.col("file_name").like(file_like))
+        else:
+            lines = lines.where(F.col("file_name").startswith(family.folder))
+        return lines.dropDuplicates(["file_name", "line_no"])
 
     def parse(self, family: Family, lines: DataFrame | None = None,
               fmt: FeedFormat | None = None) -> DataFrame:

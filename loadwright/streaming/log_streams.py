@@ -145,10 +145,10 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
          .parquet(run.store.path(name)))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        new_lines = batch
+        new_lines = batch.dropDuplicates(["file_name", "line_no"])
         if run.store.exists(ledger):
             earlier = run.store.read(ledger).where(F.col("ingest_batch") != batch_id)
-            new_lines = batch.join(earlier.select("file_name").distinct(), "file_name",
+            new_lines = new_lines.join(earlier.select("file_name").distinct(), "file_name",
                                    "left_anti")
         new_lines = run.store.staged(new_lines, f"ingest-{batch_id}")
         if new_lines.isEmpty():

@@ -35,3 +35,27 @@ def test_load_set_logs_each_file_once_and_repeats_cleanly(spark, small_root):
              for f in feeds.FAMILIES.values()}
     assert before == after
     assert store.read("run_log").where(F.col("status_id") == 1).count() == 2 * len(counts)
+
+
+def test_copies_of_a_line_load_once(spark):
+    import datetime as dt
+
+    from loadwright.operators import conform
+    from loadwright.plans.feeds import FAMILIES, FeedRun
+
+    root = os.path.join(shared_dir(spark), "copies-" + uuid.uuid4().hex)
+    # Made-up landing lines: line 2 appears twice as a copy, line 3 repeats line 2's text.
+    rows = [("/landing/fxrate/fxrate_20220301_1.csv", 1, "2022-03-01;EUR;USD;1.1;ECB;"),
+            ("/landing/fxrate/fxrate_20220301_1.csv", 2, "2022-03-02;EUR;USD;1.2;ECB;"),
+            ("/landing/fxrate/fxrate_20220301_1.csv", 2, "2022-03-02;EUR;USD;1.2;ECB;"),
+            ("/landing/fxrate/fxrate_20220301_1.csv", 3, "2022-03-02;EUR;USD;1.2;ECB;")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string") \
+        .write.parquet(os.path.join(root, "landing_lines.parquet"))
+    from loadwright.session import read_table
+
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    read_table(spark, small, "target_columns").write.parquet(
+        os.path.join(root, "target_columns.parquet"))
+    run = FeedRun(spark, root, load_time=dt.datetime(2025, 1, 1))
+    good = conform.good_rows(run.parse(FAMILIES["fxrate"])).collect()
+    assert sorted(r["line_no"] for r in good) == [1, 2, 3]
