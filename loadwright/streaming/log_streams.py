@@ -149,7 +149,7 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
         if run.store.exists(ledger):
             earlier = run.store.read(ledger).where(F.col("ingest_batch") != batch_id)
             new_lines = new_lines.join(earlier.select("file_name").distinct(), "file_name",
-                                   "left_anti")
+                                       "left_anti")
         new_lines = run.store.staged(new_lines, f"ingest-{batch_id}")
         if new_lines.isEmpty():
             return
