@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import (contamination, mixing, page_text, quality, site_lines, stream_dedup,
-                            token_blocks, token_counts, url_rules)
+from loadwright.llm import (contamination, mixing, near_copies, page_text, quality, site_lines,
+                            stream_dedup, token_blocks, token_counts, url_rules)
 from loadwright.llm.wordpieces import tokenizer_path
 from loadwright.session import read_table, shared_dir
 
@@ -104,3 +104,8 @@ def document_quality(spark: SparkSession, source_root: str) -> DataFrame:
     return documents.select("doc_id", quality.graded(model, F.col("text")).alias("g")).select(
         "doc_id", "g.expected_grade", "g.top_probability",
         (F.col("g.top_probability") >= KEEP_PROBABILITY).alias("kept"))
+
+
+def near_document_copies(spark: SparkSession, source_root: str) -> DataFrame:
+    """The component of near copies that each document belongs to, and whether it stays."""
+    return near_copies.near_copies(read_table(spark, source_root, "documents"))

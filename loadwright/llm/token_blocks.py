@@ -17,13 +17,14 @@ position, and as the width is fixed, to any id within it.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from loadwright.llm.wordpieces import encode_column, load_tokenizer
 
@@ -77,8 +78,10 @@ def _packer(tokenizer_file: str, end_id: int, bits: int, schema: pa.Schema):
 
 
 def write_token_blocks(documents: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                       key: str = "doc_id", text: str = "text") -> None:
-    """Encode every whole text and write the ids to a new folder ``path``, ascending by ``key``.
+                       key: str = "doc_id", text: str = "text",
+                       order: Sequence[Column] | None = None) -> None:
+    """Encode every whole text and write the ids to a new folder ``path``, ascending by ``key``
+    or by the columns of ``order``.
 
     A null text counts as empty and gives just the end id; null keys come
     first.  Documents with equal keys follow each other in an order that
@@ -87,15 +90,16 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer_file: str, end
     vocabulary = load_tokenizer(tokenizer_file).get_vocab_size(with_added_tokens=True)
     bits = max(vocabulary - 1, end_id, 1).bit_length()
     kind = documents.select(key).schema[0].dataType
-    chosen = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    order = ["key", F.xxhash64("text")]
+    order = [F.col(key)] if order is None else order
+    chosen = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
+                              F.struct(*order).alias("place"))
+    in_order = ["place", F.xxhash64("text")]
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    from pyspark.sql.pandas.types import to_arrow_type
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first", pa.int64()),
                         ("bits", pa.int32()), ("keys", pa.list_(to_arrow_type(kind))),
                         ("ends", pa.list_(pa.int64())), ("packed", pa.binary())])
-    (chosen.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-     .mapInArrow(_packer(tokenizer_file, end_id, bits, schema),
+    (chosen.repartitionByRange(parts, *in_order).sortWithinPartitions(*in_order)
+     .select("key", "text").mapInArrow(_packer(tokenizer_file, end_id, bits, schema),
                  f"shard int, block int, first long, bits int, keys array<{kind.simpleString()}>, "
                  "ends array<long>, packed binary")
      .write.mode("errorifexists").parquet(path))
@@ -126,8 +130,6 @@ def block_starts(blocks: DataFrame) -> DataFrame:
 
 def read_token_index(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """One row per document of written blocks: its key, start, number of ids and their crc32."""
-    from pyspark.sql.pandas.types import to_arrow_type
-
     blocks = spark.read.parquet(path)
     kind = blocks.schema["keys"].dataType.elementType
     schema = pa.schema([(key, to_arrow_type(kind)), ("start", pa.int64()), ("n_tokens", pa.int64()),
