@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+#: State on disk; without files allocated in advance, which would fill the disk with many partitions.
+_STATE_SETTINGS = {
+    _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state."
+                              "RocksDBStateStoreProvider",
+    _STATE + "rocksdb.allowFAllocate": "false"}
 #: Repeated digests that may be sent to every task (about 100 bytes each); more are joined by shuffle.
 BROADCAST_DIGESTS = 500_000
 
@@ -49,17 +53,19 @@ def update_digests(stream: DataFrame, folder: str, key: str = "doc_id", text: st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/digests/batch={batch_id}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (seen.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_digests(spark: SparkSession, folder: str) -> DataFrame:
