@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.llm.broadcasts import broadcast_if_small
 from loadwright.session import materialize
 
 MAX_PASSES = 3
@@ -75,7 +76,7 @@ def mixing_plan(documents: DataFrame, key: str = "doc_id", source: str = "source
         .withColumn("order", F.xxhash64("key", "text_hash", "size"))
         .withColumn("bucket", F.pmod("order", F.lit(BUCKETS))), "sizes")
     sizes = rows.groupBy("group", "source").agg(F.sum("size").alias("source_size"))
-    targets = capped_targets(weigh(sizes)).drop("source")
+    targets = materialize(capped_targets(weigh(sizes)).drop("source"), "targets")
     earlier = Window.partitionBy("group").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     buckets = rows.groupBy("group", "bucket").agg(F.sum("size").alias("held")).select(
@@ -83,17 +84,17 @@ def mixing_plan(documents: DataFrame, key: str = "doc_id", source: str = "source
     inside = Window.partitionBy("group", "bucket").orderBy("order", "row").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = (rows.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-              .join(buckets, ["group", "bucket"]).join(targets, "group")
+              .join(buckets, ["group", "bucket"]).join(broadcast_if_small(targets), "group")
               .withColumn("ends", F.col("passed") + F.col("within") + F.col("size")))
     passes = F.array(*[F.col("ends") + i * F.col("source_size") for i in range(MAX_PASSES)])
     demand = F.when(F.col("size") == 0, F.slice(passes, 1, 1)).otherwise(
         F.filter(passes, lambda x: x <= F.col("target")))
     placed = materialize(placed.withColumn("demand", demand), "placed")
-    left = placed.groupBy("group").agg(
-        (F.first("target") - F.sum(F.size("demand") * F.col("size"))).alias("left"))
+    left = materialize(placed.groupBy("group").agg(
+        (F.max("target") - F.sum(F.size("demand") * F.col("size"))).alias("left")), "left")
     gap = F.abs(F.col("size") - F.col("left"))
-    fillers = (placed.where(F.size("demand") < MAX_PASSES).join(left, "group")
-               .where(gap < F.col("left")).groupBy("group")
+    fillers = (placed.where(F.size("demand") < MAX_PASSES)
+               .join(broadcast_if_small(left), "group").where(gap < F.col("left")).groupBy("group")
                .agg(F.min(F.struct(gap, "order", "row")).alias("best"))
                .select("best.row", F.lit(True).alias("fills")))
     demand = F.when(F.col("fills"), F.array_append("demand", F.col("target"))).otherwise(

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
 
+from loadwright.llm.broadcasts import broadcast_if_small
 from loadwright.llm.components import connected_components
 from loadwright.llm.shingles import shingle_hashes, shingle_sets
 from loadwright.llm.textwords import mix, text_slices
@@ -43,8 +44,6 @@ BATCH = 32
 MISS = 1e-5
 #: Members of a bucket that are compared with each other in one task.
 BLOCK = 512
-#: Rows of two numbers that may be sent to every task; larger tables are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
 
 _FACTORS = np.random.default_rng(0xB0B).integers(0, 1 << 64, HASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -112,11 +111,6 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        for i in range(count)], pa.binary())})
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is small enough; it must be cheap to count."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """``band``, ``bucket`` and ``node`` of every bucket that holds different nodes."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
@@ -126,7 +120,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     shared = materialize(entries.groupBy("bucket").agg(
         F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
         .select("bucket"), "buckets")
-    return materialize(entries.join(_small(shared), "bucket").distinct(), "members")
+    return materialize(entries.join(broadcast_if_small(shared), "bucket").distinct(), "members")
 
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +196,7 @@ def near_copy_links(documents: DataFrame, sketches: DataFrame, text: str,
         F.min(F.struct("text_hash", "signature")).alias("one")).select("node", "one.*"), "nodes")
     texts = documents.select(F.col(text).cast("string").alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    wanted = (texts.join(_small(chosen.select("text_hash").distinct()), "text_hash")
+    wanted = (texts.join(broadcast_if_small(chosen.select("text_hash")), "text_hash")
               .dropDuplicates(["text_hash"]).select("text"))
     sets = materialize(wanted.mapInArrow(_node_sets, "node long, shingles array<long>"), "sets")
     signatures = chosen.select("node", "signature")
@@ -259,4 +253,4 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     """The documents that stay, with all their columns.  Rows that share a key stay or go together."""
     dropped = materialize(near_copies(documents, key, text, similarity).where("NOT kept")
                           .select(F.col(key).alias("dropped")).distinct(), "dropped")
-    return documents.join(_small(dropped), F.col(key) == F.col("dropped"), "left_anti")
+    return documents.join(broadcast_if_small(dropped), F.col(key) == F.col("dropped"), "left_anti")

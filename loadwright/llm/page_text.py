@@ -24,6 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 from xxhash import xxh3_64_intdigest
 
+from loadwright.llm.broadcasts import broadcast_if_small
 from loadwright.llm.url_rules import url_host
 from loadwright.session import materialize
 
@@ -165,8 +166,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     """
     templates = materialize(host_templates(pages, url, html), "templates").withColumnRenamed(
         "host", "template_host")
-    if templates.count() <= BROADCAST_HOSTS:
-        templates = F.broadcast(templates)
-    joined = pages.join(templates, url_host(F.col(url)) == F.col("template_host"), "left")
+    joined = pages.join(broadcast_if_small(templates, BROADCAST_HOSTS),
+                        url_host(F.col(url)) == F.col("template_host"), "left")
     return joined.withColumn("text", _slot_text(F.col(html).cast("string"), "slots", "fixed")).select(
         *[pages[c] for c in pages.columns if c != "text"], "text")

@@ -83,7 +83,9 @@ def benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:
     found = contamination.contained_items(
         read_table(spark, source_root, "documents").select("doc_id", "text"),
         read_table(spark, source_root, "benchmark"))
-    return found.select("doc_id", F.explode("matches").alias("match")).select(
+    # explode() would have the optimizer filter on the matches first, and so compute them twice.
+    pairs = found.select("doc_id", F.explode_outer("matches").alias("match"))
+    return pairs.where("match IS NOT NULL").select(
         "doc_id", F.col("match.item").alias("item_id"), "match.shared", "match.containment")
 
 

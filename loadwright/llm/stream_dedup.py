@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.llm.broadcasts import broadcast_if_small
+
 _STATE = "spark.sql.streaming.stateStore."
 #: State on disk; without files allocated in advance, which would fill the disk with many partitions.
 _STATE_SETTINGS = {
@@ -86,9 +88,8 @@ def exact_copies(documents: DataFrame, digests: DataFrame, key: str = "doc_id",
     """
     rows = documents.select(F.col(key).alias("id"), normalised(F.col(text)).alias("words"))
     rows = rows.withColumn("text_sha256", F.sha2("words", 256))
-    repeated = digests.where("group_size > 1").select("text_sha256")
-    if repeated.count() <= BROADCAST_DIGESTS:
-        repeated = F.broadcast(repeated)
+    repeated = broadcast_if_small(digests.where("group_size > 1").select("text_sha256"),
+                                  BROADCAST_DIGESTS)
     second = F.xxhash64("words").alias("second")
     compared = (rows.join(repeated, "text_sha256").groupBy("text_sha256", "words")
                 .agg(F.min(_first_id(F.col("id"))).alias("first"),

@@ -31,7 +31,7 @@ COMMON_WORDS = 1 << 18
 def _word_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each slice of texts, and how many of its texts hold each."""
     for batch in batches:
-        for _, data, starts in text_slices(batch.column(0), 16 << 20):
+        for _, data, starts in text_slices(batch.column(0), 8 << 20):
             at, ends, before = word_spans(data, starts)
             hashes = word_hashes(data, at, AS_WRITTEN)
             text_of = np.repeat(np.arange(len(starts) - 1), np.diff(before))
@@ -77,7 +77,7 @@ def _document_rows(common: np.ndarray, tokens: np.ndarray):
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             keys = batch.column(0)
-            for first, data, starts in text_slices(batch.column(1), 4 << 20):
+            for first, data, starts in text_slices(batch.column(1), 2 << 20):
                 count = len(starts) - 1
                 at, _, before = word_spans(data, starts)
                 hashes = word_hashes(data, at, AS_WRITTEN).view(np.int64)

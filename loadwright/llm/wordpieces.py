@@ -99,7 +99,7 @@ def word_encoder(path: str) -> WordEncoder:
 def encode_column(column: pa.Array, path: str):
     """Yield the ids of each text of a column in turn."""
     encoder = word_encoder(path)
-    for _, data, starts in text_slices(column, 4 << 20):
+    for _, data, starts in text_slices(column, 2 << 20):
         all_ids, before = encoder.encode(data, starts)
         for i in range(len(starts) - 1):
             yield all_ids[before[i]:before[i + 1]]
