@@ -10,7 +10,7 @@ similarity of ``SIMILARITY`` or more; linked documents form components.
    family of copies that one is close to the original, so this links nearly all
    of them with as many comparisons as members.
 4. In buckets whose members are still apart, those of different parts are compared
-   with each other, in blocks of bounded size.
+   with each other, in blocks of bounded size that return only the links found.
 5. Comparisons take the signatures in batches of 32 minima and stop as soon as
    the posterior probability of reaching the similarity falls below ``MISS``.
    Pairs that survive all batches are verified on their full shingle sets.
@@ -140,28 +140,47 @@ def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _compare_block(group: pa.Table) -> pa.Table:
-    """Pairs of a block of bucket members that lie in different parts and may be similar."""
+    """Links that join different parts among a block of bucket members.
+
+    Only pairs that survive the signatures and still lie in different parts are
+    compared on their full sets, so a block gives fewer links than it has members.
+    """
     signatures, own = _signatures(group["signature"]), group["own"].to_numpy()
     nodes, parts = group["node"].to_numpy(), group["part"].to_numpy()
-    band, low, high = (group[c][0].as_py() for c in ("band", "low", "high"))
+    band, low, high, percent = (group[c][0].as_py() for c in ("band", "low", "high", "percent"))
+    lists = group["shingles"].combine_chunks()
+    shingles, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+    begins = np.append(0, ends[:-1])
+    joined: dict[int, int] = {}
+
+    def root(part: int) -> int:
+        while part in joined:
+            part = joined[part]
+        return part
+
+    links = []
     rows, columns = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    left, right = [], []
     for at in range(0, len(rows), 64):
         some = rows[at:at + 64]
         matches = (signatures[some, None, :BATCH] == signatures[None, columns, :BATCH]).sum(axis=2)
         apart = (parts[some, None] != parts[None, columns]) & (
             (low != high) | (some[:, None] < columns[None]))
         i, j = np.nonzero((matches >= _NEEDED[0]) & apart)
-        a, b = some[i], columns[j]
-        alive = _survivors(signatures[a], signatures[b], 1, matches[i, j])
-        a, b = a[alive], b[alive]
-        # Members that meet in several buckets are reported by the first of them.
+        alive = _survivors(signatures[some[i]], signatures[columns[j]], 1, matches[i, j])
+        a, b = some[i[alive]], columns[j[alive]]
+        # Members that meet in several buckets are compared in the first of them.
         same = (signatures[a] == signatures[b]).reshape(-1, BANDS, ROWS).all(axis=2)
         first = same.argmax(axis=1) == band if len(a) else np.zeros(0, dtype=bool)
-        left.append(nodes[a[first]])
-        right.append(nodes[b[first]])
-    return pa.table({"a": np.concatenate(left or [nodes[:0]]),
-                     "b": np.concatenate(right or [nodes[:0]])})
+        for x, y in zip(a[first].tolist(), b[first].tolist(), strict=True):
+            p, q = root(int(parts[x])), root(int(parts[y]))
+            if p != q:
+                one, other = shingles[begins[x]:ends[x]], shingles[begins[y]:ends[y]]
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                if 100 * shared >= percent * (len(one) + len(other) - shared):
+                    joined[p] = q
+                    links.append((nodes[x], nodes[y]))
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
+                     "b": pa.array([y for _, y in links], pa.int64())})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -215,13 +234,13 @@ def near_copy_links(documents: DataFrame, sketches: DataFrame, text: str,
     split = placed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"), F.min("part").alias("least"), F.max("part").alias("most")
     ).where("least < most").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    blocks = (placed.join(split, "bucket").join(signatures, "node")
+    blocks = (placed.join(split, "bucket").join(signatures, "node").join(sets, "node")
+              .withColumn("percent", F.lit(round(100 * similarity)))
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
-    apart = (blocks.groupBy("bucket", "low", "high").applyInArrow(_compare_block, "a long, b long"))
     return links.select("a", "b").unionByName(
-        _verified(materialize(apart, "apart"), sets, similarity))
+        blocks.groupBy("bucket", "low", "high").applyInArrow(_compare_block, "a long, b long"))
 
 
 def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
