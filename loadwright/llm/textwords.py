@@ -43,7 +43,7 @@ def _powers(base: int, length: int) -> np.ndarray:
         known = np.full(max(length, SLICE_BYTES + 1), base, dtype=np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        if len(known) <= 8 * SLICE_BYTES:
+        if len(known) <= 2 * SLICE_BYTES + 1:
             _POWERS[base] = known
     return known
 

@@ -31,7 +31,7 @@ COMMON_WORDS = 1 << 18
 def _word_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each slice of texts, and how many of its texts hold each."""
     for batch in batches:
-        for _, data, starts in text_slices(batch.column(0), 8 << 20):
+        for _, data, starts in text_slices(batch.column(0), 4 << 20):
             at, ends, before = word_spans(data, starts)
             hashes = word_hashes(data, at, AS_WRITTEN)
             text_of = np.repeat(np.arange(len(starts) - 1), np.diff(before))

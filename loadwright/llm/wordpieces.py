@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from loadwright.llm.textwords import AS_WRITTEN, text_slices, word_hashes, word_spans
 
 #: Words that one Python worker remembers before it starts afresh (about 40 bytes each).
-REMEMBERED_WORDS = 1 << 22
+REMEMBERED_WORDS = 3 << 19
 _PROBE = ("Ab", "c.d,", "<x", "7é", "'s")
 
 
