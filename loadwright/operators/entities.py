@@ -87,7 +87,10 @@ def property_value(name: str, spark_type: str) -> Column:
     prop = F.col("props").getItem(name)
     ptype = prop["type"]
     cands = typed_property(prop)
-    out = F.when(ptype.isNull() | (ptype == "Edm.String"), prop["value"].try_cast(spark_type))
+    plain = prop["value"].try_cast(spark_type)
+    if spark_type in ("double", "float"):  # NaN and infinities count as text that does not convert
+        plain = F.when(F.abs(plain) < F.lit(float("inf")), plain)
+    out = F.when(ptype.isNull() | (ptype == "Edm.String"), plain)
     for t, value in cands.items():
         if t == "Edm.String":
             continue
@@ -107,8 +110,12 @@ def typed_rows(entities: DataFrame, columns: Sequence[tuple[str, str, str]]) ->
 
 
 def property_profile(entities: DataFrame) -> DataFrame:
-    """Every property name with its declared types, carrier count and NULL count."""
-    props = entities.select("table_name", F.explode("props").alias("property", "p"))
+    """Every property name with its declared types, and the rows that carry it or hold NULL."""
+    # Of a name that a row holds twice, the first copy counts, as in a map lookup.
+    names = F.array_distinct(F.map_keys("props"))
+    props = entities.select("table_name", F.explode(F.transform(
+        names, lambda n: F.struct(n.alias("property"), F.col("props")[n].alias("p")))).alias("e")
+    ).select("table_name", "e.*")
     return props.groupBy("table_name", "property").agg(
         F.array_sort(F.collect_set(F.coalesce(F.col("p.type"), F.lit("untyped")))).alias("types"),
         F.count(F.lit(1)).alias("entities"),

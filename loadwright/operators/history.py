@@ -12,6 +12,7 @@ of the log is reduced on the map side before any shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.codes import status_name, task_outcome, task_status_name
 from loadwright.functions.times import ntz
 from loadwright.operators.ordered import kth_largest, running_max_before
+from loadwright.session import materialize
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -125,14 +127,13 @@ def epoch_seconds(ts: Column) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("long")
 
 
-def task_durations(status: DataFrame) -> DataFrame:
-    """Seconds per task: whole-second boundaries crossed from start to end, longest first."""
+def task_durations(status: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Seconds per task: whole-second boundaries crossed from start to end."""
     seconds = (epoch_seconds(F.col("process_end_date"))
                - epoch_seconds(F.col("process_start_date")))
     return status.select(
         "queue_id", "etl_task", "process_id", "process_start_date", "process_end_date",
-        seconds.cast("long").alias("duration_seconds"),
-    ).orderBy(F.col("duration_seconds").desc_nulls_last())
+        seconds.cast("long").alias("duration_seconds"), *extra)
 
 
 def reconcile_counts(status: DataFrame) -> DataFrame:
@@ -284,18 +285,18 @@ def approx_distinct_tasks(run_log: DataFrame, requests: DataFrame, rsd: float =
           F.approx_count_distinct("process_step", rsd).cast("double").alias("distinct_tasks"))
 
 
-def slow_task_outliers(durations: DataFrame, status: DataFrame, min_runs: int = 5,
-                       factor: int = 3) -> DataFrame:
+def slow_task_outliers(status: DataFrame, min_runs: int = 5, factor: int = 3) -> DataFrame:
     """Finished task runs slower than ``factor`` times the task's median duration.
 
     The median is the lower middle element of the sorted durations (1-based
     position ceil(n/2)), which is ``percentile_disc(0.5)``.  That aggregate keeps
     a count per distinct duration and merges partial maps, so its memory follows
-    the number of distinct durations of a task, not its number of runs.
+    the number of distinct durations of a task, not its number of runs.  The
+    durations are written once, as both the medians and the comparison read them.
     """
-    finished = durations.join(
-        status.select("queue_id", "etl_task", "process_status"), ["queue_id", "etl_task"]
-    ).where((F.col("process_status") == "Finished") & F.col("duration_seconds").isNotNull())
+    finished = materialize(task_durations(status, ["process_status"]).where(
+        (F.col("process_status") == "Finished") & F.col("duration_seconds").isNotNull())
+        .select("queue_id", "etl_task", "duration_seconds"), "durations")
     per_task = finished.groupBy("etl_task").agg(
         F.count(F.lit(1)).alias("runs"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)")

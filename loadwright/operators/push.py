@@ -35,7 +35,7 @@ def _send_chunk(sender: Sender, list_name: str, chunk: pd.DataFrame, n: int,
         try:
             results = sender(list_name, chunk)
         except Exception as exc:
-            error = str(exc)[:500]
+            error = str(exc)
             if attempt == 1:
                 time.sleep(retry_pause)
             attempt += 1
@@ -96,8 +96,10 @@ def _send_partition(sender: Sender, chunk_size: int, retry_pause: float):
 def batched_push(rows: DataFrame, sender: Sender, chunk_size: int = 200,
                  retry_pause: float = 1.0, partitions: int | None = None) -> DataFrame:
     """Send ``rows`` (with ``change_id``, ``list_name``, ``item_id``, ``changed_at``)."""
-    parts = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     item_key = F.coalesce(F.col("item_id"), -F.col("change_id"))
-    ordered = rows.repartition(parts, "list_name", item_key).sortWithinPartitions(
+    # Without a fixed count, small partitions merge, so that most chunks are full.
+    keys = ["list_name", item_key]
+    spread = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    ordered = spread.sortWithinPartitions(
         "list_name", "changed_at", "change_id")
     return ordered.mapInPandas(_send_partition(sender, chunk_size, retry_pause), OUTCOME_SCHEMA)

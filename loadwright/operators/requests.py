@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.catalog import process_steps
 from loadwright.operators.history import run_verdict
 
 GUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
@@ -34,9 +35,12 @@ def monthly_process_scorecard(requests: DataFrame) -> DataFrame:
         F.when(ended == 0, F.lit(None)).otherwise(F.col("finished") / ended).cast("double"))
 
 
+WHITE_SPACE = " \t\r\n\x0b\x0c"
+
+
 def requester_activity(requests: DataFrame) -> DataFrame:
     """Requests per requester, names trimmed and lower-cased."""
-    who = F.lower(F.trim(F.col("requested_by")))
+    who = F.lower(F.btrim(F.col("requested_by"), F.lit(WHITE_SPACE)))
     return requests.groupBy(who.alias("requester")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("process_id").alias("processes"),
@@ -64,7 +68,7 @@ def duplicate_active_requests(requests: DataFrame) -> DataFrame:
 
 def normalize_guid(text: Column) -> Column:
     """Trim, drop one pair of enclosing braces and lower-case a GUID."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     unbraced = F.when(t.startswith("{") & t.endswith("}") & (F.length(t) >= 2),
                       t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
     return F.lower(unbraced)
@@ -81,8 +85,12 @@ def lineage_normalize(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_admission(requests: DataFrame, processes: DataFrame) -> DataFrame:
-    """Admit submissions in queue_id order into an empty queue.
+def request_admission(requests: DataFrame, processes: DataFrame,
+                      queue: DataFrame | None = None) -> DataFrame:
+    """Admit submissions in queue_id order into a queue, empty unless ``queue`` is given.
+
+    Active entries already in the queue count as earlier submissions.  A missing
+    start step means the first step of the process.
 
     A submission is rejected as 'unknown_process' when no process document has
     its id, else as 'duplicate_active' when an earlier known submission of the
@@ -92,16 +100,25 @@ def request_admission(requests: DataFrame, processes: DataFrame) -> DataFrame:
     """
     known = processes.where(F.col("kind") == 0).select("process_id").distinct().withColumn(
         "__known", F.lit(True))
-    subs = requests.select(
-        "queue_id", "process_id", "start_step_id", "calendar_year", "request_status",
-        effective_month(F.col("calendar_month")).alias("calendar_month"),
-    ).join(known, "process_id", "left")
+    entry = process_steps(processes).groupBy("process_id").agg(F.min("step_id").alias("__entry"))
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(entry, "process_id", "left").select(
+            "queue_id", "process_id", F.coalesce("start_step_id", "__entry").alias("start_step_id"),
+            "calendar_year", "request_status",
+            effective_month(F.col("calendar_month")).alias("calendar_month"))
+
+    subs = grouped(requests).join(known, "process_id", "left")
     keys = ["process_id", "start_step_id", "calendar_year", "calendar_month"]
     first_active = (subs.where(F.col("__known") & F.col("request_status").isin(0, 1))
                     .groupBy(*keys).agg(F.min("queue_id").alias("__first_active")))
-    tagged = subs.join(first_active, keys, "left")
+    tagged = subs.join(first_active, keys, "left").withColumn("__queued", F.lit(None).cast("boolean"))
+    if queue is not None:
+        queued = grouped(queue.where(F.col("request_status").isin(0, 1))).select(*keys).distinct()
+        tagged = tagged.drop("__queued").join(queued.withColumn("__queued", F.lit(True)), keys, "left")
     reason = (F.when(F.col("__known").isNull(), F.lit("unknown_process"))
-              .when(F.col("__first_active") < F.col("queue_id"), F.lit("duplicate_active")))
+              .when(F.coalesce("__queued", F.col("__first_active") < F.col("queue_id")),
+                    F.lit("duplicate_active")))
     return tagged.select("queue_id", "calendar_month", reason.alias("reason")).select(
         "queue_id", "calendar_month", F.col("reason").isNull().alias("accepted"), "reason")
 

@@ -87,7 +87,7 @@ def run_batch(spark: SparkSession, statements: Sequence[Statement],
                 df.write.format("noop").mode("overwrite").save()
             status = 2
         except Exception as exc:
-            status, error = 4, str(exc).splitlines()[0][:500]
+            status, error = 4, str(exc)
         return Row(task=st.name, status_id=status, started=start, ended=dt.datetime.now(),
                    error=error)
 

@@ -11,6 +11,7 @@ and flow, and appends a start and an end event per file to the run log.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,11 @@ class FeedRun:
             lines = lines.where(F.col("file_name").startswith(family.folder))
         return lines.dropDuplicates(["file_name", "line_no"])
 
+    def files(self, family: Family) -> DataFrame:
+        """The ``file_name`` of every landing line of the family, copies included."""
+        return self.tables("landing_lines").select("file_name").where(
+            F.col("file_name").startswith(family.folder))
+
     def parse(self, family: Family, lines: DataFrame | None = None,
               fmt: FeedFormat | None = None) -> DataFrame:
         """The family's lines parsed once and written, ready to split and count.
@@ -139,7 +145,17 @@ class FeedRun:
         return self.events_for(self.tasks(family, counts))
 
     def append_events(self, events: DataFrame) -> DataFrame:
-        return self.store.append("run_log", events.select(*LOG_COLUMNS))
+        """Append a load's events to the run log and mark the run: Failed (4) if any task failed.
+
+        The ``run_status`` table holds the status of each run's latest load.
+        """
+        log = self.store.append("run_log", events.select(*LOG_COLUMNS))
+        failed = F.coalesce(F.bool_or(F.col("status_id") == 4), F.lit(False))
+        (events.agg(F.when(failed, 4).otherwise(2).cast("smallint").alias("status_id"))
+         .withColumn("queue_id", F.lit(self.run_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("queue_id").parquet(self.store.path("run_status")))
+        return log
 
     def load(self, family: Family, lines: DataFrame | None = None,
              append_log: bool = True, abort_on_bad_rows: bool = False) -> dict[str, DataFrame]:
@@ -150,16 +166,17 @@ class FeedRun:
         With ``abort_on_bad_rows`` a load that has any bad line stops before the
         target is touched; by default good rows load and the file is Failed.
         """
-        lines = self.lines(family) if lines is None else lines
+        files = self.files(family) if lines is None else lines
         parsed = self.parse_staged(family, lines)
         if abort_on_bad_rows:
             bad_count = parsed.where(F.col("reason").isNotNull()).count()
             if bad_count:
                 raise ValueError(f"{bad_count} bad lines for {family.target}; target left as is")
-        target = truncate_load(self.store, family.target, conform.good_rows(parsed))
+        # The parsed rows are written already, so the target can be replaced from them directly.
+        target = self.store.overwrite(family.target, conform.good_rows(parsed), stage=False)
         bad = conform.bad_rows(parsed, family.target)
         self.quarantine(family, bad)
-        counts = self.store.staged(audit.file_counts(lines, parsed, family.target),
+        counts = self.store.staged(audit.file_counts(files, parsed, family.target),
                                    f"counts-{family.name}")
         if append_log:
             self.append_events(self.events(family, counts))
@@ -223,7 +240,7 @@ def feed_file_counts(spark: SparkSession, root: str, warehouse: str | None = Non
     """Expected, good and bad rows and the verdict of every feed file."""
     run = FeedRun(spark, root, warehouse)
     return _union(run.each_family(
-        lambda fam: audit.file_counts(run.lines(fam), run.parse(fam), fam.target)))
+        lambda fam: audit.file_counts(run.files(fam), run.parse(fam), fam.target)))
 
 
 def feed_audit_events(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -232,7 +249,7 @@ def feed_audit_events(spark: SparkSession, root: str, warehouse: str | None = No
     run = FeedRun(spark, root, warehouse, run_id)
 
     def one(fam: Family) -> DataFrame:
-        counts = audit.file_counts(run.lines(fam), run.parse(fam), fam.target)
+        counts = audit.file_counts(run.files(fam), run.parse(fam), fam.target)
         step = audit.task_name(F.lit(f"Load_{fam.name}_"),
                                F.regexp_extract("file_name", r"([^/]*)$", 1))
         return counts.select(step.alias("process_step"), "source_rows", "good_rows",
@@ -297,7 +314,10 @@ def templated_path_load(spark: SparkSession, root: str,
     pattern = resolve_template(template, {"period": period})
     like = pattern.replace("%", "\\%").replace("_", "\\_").replace("*", "%").replace("?", "_")
     fam = FAMILIES["fxrate"]
-    return conform.good_rows(run.parse(fam, run.lines(fam, file_like=like)))
+    # The literal start of the pattern reaches the scan; the whole pattern decides.
+    prefix = re.split(r"[*?]", pattern, maxsplit=1)[0]
+    lines = run.lines(fam, file_like=like).where(F.col("file_name").startswith(prefix))
+    return conform.good_rows(run.parse(fam, lines))
 
 
 def first_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -399,7 +419,7 @@ def reload_period(run: FeedRun, family: Family, lines: DataFrame, delete_when) -
         "process_step string, source_rows long, good_rows long, status_id smallint")
     above = run.log_above().scalar()
     run.append_events(audit.audit_events(delete_task, run.run_id, above, ntz(run.load_time)))
-    counts = run.store.staged(audit.file_counts(lines, parsed, family.target), "reload-counts")
+    counts = run.store.staged(audit.file_counts(files, parsed, family.target), "reload-counts")
     run.append_events(run.events(family, counts))
     return target
 
@@ -432,7 +452,7 @@ def audit_feed_files(run: FeedRun, target: str = "dbo.LoadAudit") -> DataFrame:
     from loadwright.operators.changes import identity_append
 
     counts = _union(run.each_family(
-        lambda fam: audit.file_counts(run.lines(fam), run.parse(fam), fam.target)))
+        lambda fam: audit.file_counts(run.files(fam), run.parse(fam), fam.target)))
     rows = counts.select("file_name", F.col("target_table").alias("table_name"),
                          F.col("good_rows").alias("rows_loaded"),
                          ntz(run.load_time).alias("loaded_at"))

@@ -7,6 +7,7 @@ parameters are keyword arguments whose defaults are the usual report settings.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.times import ntz
 from loadwright.operators import catalog, history, requests as reqops
 from loadwright.operators.sinks import TableStore
-from loadwright.session import warehouse_dir
+from loadwright.session import shared_dir, warehouse_dir
 from loadwright.sources.tables import SourceTables, param_query_source
 
 
@@ -46,7 +47,8 @@ def latest_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_durations(spark: SparkSession, root: str) -> DataFrame:
-    return history.task_durations(_status(spark, root))
+    return history.task_durations(_status(spark, root)).orderBy(
+        F.col("duration_seconds").desc_nulls_last())
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,7 @@ def task_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def slow_task_outliers(spark: SparkSession, root: str) -> DataFrame:
     status = _status(spark, root)
-    return history.slow_task_outliers(history.task_durations(status), status)
+    return history.slow_task_outliers(status)
 
 
 def run_verdict(spark: SparkSession, root: str) -> DataFrame:
@@ -171,20 +173,26 @@ def param_period_extract(spark: SparkSession, root: str, calendar_year: int = 20
 
 
 def request_admission(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Admit all requests as submissions into an empty queue.
+    """Admit all requests as submissions into the queue of ``warehouse``, or a new one without it.
 
-    Accepted rows become the ``request_queue`` table and rejected ones, with
-    their reasons, the ``request_rejects`` table.  Returns the decision per
-    submission.
+    Accepted rows are appended to the ``request_queue`` table and rejected ones,
+    with their reasons, to ``request_rejects``.  A request that one of the tables
+    holds already is not submitted again.  Returns the decision per submission.
     """
     t = SourceTables(spark, root)
-    store = TableStore(spark, warehouse_dir(spark, root, warehouse))
-    decisions = store.staged(reqops.request_admission(t("requests"), t("processes")),
-                             "admission")
-    reqs = t("requests").drop("calendar_month")
-    store.overwrite("request_queue", reqs.join(
+    store = TableStore(spark, warehouse or f"{shared_dir(spark)}/admission-{uuid.uuid4().hex}")
+    submitted, queue = t("requests"), None
+    for table in ("request_queue", "request_rejects"):
+        if store.exists(table):
+            held = store.read(table)
+            submitted = submitted.join(held.select("queue_id"), "queue_id", "left_anti")
+            queue = held if table == "request_queue" else queue
+    submitted = store.staged(submitted, "submitted")
+    decisions = store.staged(reqops.request_admission(submitted, t("processes"), queue), "admission")
+    reqs = submitted.drop("calendar_month")
+    store.append("request_queue", reqs.join(
         decisions.where("accepted").select("queue_id", "calendar_month"), "queue_id", "inner"))
-    store.overwrite("request_rejects", reqs.join(
+    store.append("request_rejects", reqs.join(
         decisions.where(~F.col("accepted")).select("queue_id", "calendar_month", "reason"),
         "queue_id", "inner"))
     return decisions
@@ -243,16 +251,23 @@ def archive_log(spark: SparkSession, root: str, warehouse: str | None = None,
     """Keep the newest ``row_limit`` events in the log and archive the rest by year.
 
     Archived events older than ``expiry_years`` before ``now`` are dropped.  The
-    archive is written partitioned by ``archive_year`` and the log is rewritten
-    with the kept events; the result lists every surviving event with its place.
+    archive, partitioned by ``archive_year``, keeps what earlier runs moved there and
+    takes an event once; the kept events are written as ``run_log_kept``, as the source
+    folder is never changed.  The result lists every surviving event with its place.
     """
     t = SourceTables(spark, root)
     store = TableStore(spark, warehouse_dir(spark, root, warehouse))
     tagged = store.staged(history.split_for_archive(t("run_log"), row_limit, ntz(now),
                                                     expiry_years), "archive-split")
     cols = history_log_columns()
-    store.overwrite("run_log_archive", tagged.where(F.col("location") == "archive").select(
-        *cols, "archive_year"), partition_by=["archive_year"], stage=False)
+    moved = tagged.where(F.col("location") == "archive").select(*cols, "archive_year")
+    if store.exists("run_log_archive"):
+        archived = store.read("run_log_archive", moved.schema)
+        moved = moved.join(archived.select("log_id"), "log_id", "left_anti").select(*moved.columns)
+        expired = F.col("process_date") < F.timestamp_add("YEAR", F.lit(-expiry_years), ntz(now))
+        if not archived.where(expired).isEmpty():
+            store.overwrite("run_log_archive", archived.where(~expired), partition_by=["archive_year"])
+    store.append("run_log_archive", store.staged(moved, "archived"), partition_by=["archive_year"])
     store.overwrite("run_log_kept", tagged.where(F.col("location") == "log").select(*cols),
                     stage=False)
     return tagged.select(*cols, "location", "archive_year")

@@ -1,23 +1,19 @@
--- One status row per run and task: first and last event found by self-joins on log_id.
-WITH g AS (
-  SELECT queue_id, process_step, min(log_id) AS first_id, max(log_id) AS last_id, count(*) AS n
-  FROM run_log GROUP BY queue_id, process_step
+-- One status row per run and task: the events with the lowest and highest log_id, picked while grouping.
+WITH task AS (
+  SELECT queue_id, process_step,
+         arg_min(struct_pack(id := log_id, at := process_date, n := rows_affected, said := description), log_id) AS opening,
+         arg_max(struct_pack(at := process_date, n := rows_affected, said := description, code := status_id), log_id) AS closing,
+         CASE WHEN min(log_id) < max(log_id) THEN max_by(process_date, log_id) END AS ended
+  FROM run_log
+  GROUP BY ALL
 )
-SELECT r.calendar_year, r.calendar_month, r.lineage_id, r.process_id, g.queue_id, r.start_step_id,
-       p.process_name, g.process_step AS etl_task,
-       f.process_date AS process_start_date,
-       CASE WHEN g.n = 1 THEN NULL ELSE l.process_date END AS process_end_date,
-       CASE l.status_id WHEN 1 THEN 'Started' WHEN 2 THEN 'Finished' WHEN 3 THEN 'Stopped'
-            ELSE 'Failed' END AS process_status,
-       f.rows_affected AS source_rows, l.rows_affected AS target_rows, l.description,
-       r.requested_by AS user_name,
-       strftime(f.process_date, '%d %b %Y') AS process_date,
-       strftime(f.process_date, '%H:%M:%S') AS process_start_time,
-       CASE WHEN g.n = 1 THEN NULL ELSE strftime(l.process_date, '%H:%M:%S') END AS process_end_time,
-       l.description AS last_description, f.description AS start_description,
-       f.log_id AS start_log_id
-FROM g
-JOIN run_log f ON f.log_id = g.first_id
-JOIN run_log l ON l.log_id = g.last_id
-JOIN requests r ON r.queue_id = g.queue_id
-JOIN processes p ON p.process_id = r.process_id
+SELECT requests.calendar_year, requests.calendar_month, requests.lineage_id, process_id, queue_id,
+       requests.start_step_id, processes.process_name, process_step AS etl_task,
+       opening.at AS process_start_date, ended AS process_end_date,
+       coalesce(map {1: 'Started', 2: 'Finished', 3: 'Stopped'}[closing.code], 'Failed') AS process_status,
+       opening.n AS source_rows, closing.n AS target_rows, closing.said AS description,
+       requests.requested_by AS user_name, strftime(opening.at, '%d %b %Y') AS process_date,
+       strftime(opening.at, '%H:%M:%S') AS process_start_time,
+       strftime(ended, '%H:%M:%S') AS process_end_time, closing.said AS last_description,
+       opening.said AS start_description, opening.id AS start_log_id
+FROM task JOIN requests USING (queue_id) JOIN processes USING (process_id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import ntz, ntz_text
 from loadwright.operators import audit, conform
+from loadwright.operators.hierarchy import resolve_roots
 from loadwright.operators.sql import Statement, bind_from_query, run_batch
 from loadwright.plans.feeds import FAMILIES, LOG_COLUMNS, FeedRun
 
@@ -63,20 +64,10 @@ def sql_batch_run(spark: SparkSession, root: str, warehouse: str | None = None,
     return summary.join(ids, summary["task"] == ids["process_step"], "left").drop("process_step")
 
 
-CATEGORY_SUBTREE_ROUTINE = """
-BEGIN
-  DECLARE max_depth INT DEFAULT 100;
-  WITH RECURSIVE subtree(category_id, parent_id, depth) AS (
-    SELECT category_id, parent_id, 0 FROM account_categories
-    WHERE category_id = :root_id AND valid_from <= CAST(:as_of AS TIMESTAMP_NTZ)
-    UNION ALL
-    SELECT c.category_id, c.parent_id, s.depth + 1
-    FROM account_categories c JOIN subtree s ON c.parent_id = s.category_id
-    WHERE c.valid_from <= CAST(:as_of AS TIMESTAMP_NTZ) AND s.depth < max_depth
-  )
-  SELECT category_id, min(parent_id) AS parent_id, min(depth) AS depth
-  FROM subtree GROUP BY category_id;
-END
+VALID_CATEGORIES_SQL = """
+SELECT category_id, nullif(parent_id, CASE WHEN category_id = :root_id THEN parent_id END) AS parent_id
+FROM account_categories
+WHERE valid_from <= CAST(:as_of AS TIMESTAMP_NTZ)
 """
 
 ROOT_CATEGORY_SQL = """
@@ -95,9 +86,10 @@ def sql_routine_call(spark: SparkSession, root: str, warehouse: str | None = Non
     """Call the category-subtree routine for one category and date.
 
     Like a bill of materials for a product and date: every category under
-    ``root_id`` that is valid on ``as_of``, with its depth.  The routine is a
-    multi-statement SQL script with bound parameters; without ``root_id`` the
-    root category with the most children is bound from a one-row query.
+    ``root_id`` that is valid on ``as_of``, with its depth, however deep it lies.
+    Statements with bound parameters select the categories; their tree is then
+    resolved by pointer jumping, in which a cycle never reaches the root.  Without
+    ``root_id`` the root category with the most children is bound from a one-row query.
     """
     run = FeedRun(spark, root, warehouse)
     cats = conform.good_rows(run.parse_staged(FAMILIES["acccat"]))
@@ -107,4 +99,13 @@ def sql_routine_call(spark: SparkSession, root: str, warehouse: str | None = Non
     first.createOrReplaceTempView("account_categories")
     if root_id is None:
         root_id = bind_from_query(spark, ROOT_CATEGORY_SQL, {"root_id": "int32"})["root_id"]
-    return spark.sql(CATEGORY_SUBTREE_ROUTINE, args={"root_id": root_id, "as_of": ntz_text(as_of)})
+    valid = spark.sql(VALID_CATEGORIES_SQL, args={"root_id": root_id, "as_of": ntz_text(as_of)})
+    return subtree(valid, root_id).join(first.select("category_id", "parent_id"), "category_id").select(
+        "category_id", "parent_id", "depth")
+
+
+def subtree(nodes: DataFrame, root_id: int) -> DataFrame:
+    """``category_id`` and ``depth`` of everything below ``root_id``, which must have no parent."""
+    return resolve_roots(nodes, "category_id", "parent_id").where(
+        (F.col("root_id") == root_id) & ~F.col("in_cycle")).select(
+        F.col("id").alias("category_id"), "depth")

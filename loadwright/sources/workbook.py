@@ -46,7 +46,7 @@ def sheet_rows(content: bytes, sheet: str) -> list[tuple[int, list[str | None]]]
             if s.get("name") == sheet:
                 rel_id = s.get(f"{{{NS['r']}}}id")
         if rel_id is None:
-            return []
+            raise ValueError(f"the workbook has no sheet named {sheet}")
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels.iter(f"{{{NS['p']}}}Relationship")
                       if r.get("Id") == rel_id)
@@ -112,11 +112,9 @@ def workbook_source(spark: SparkSession, paths: str, sheet: str) -> DataFrame:
     body = cells.join(first, "file_name").where(F.col("row_no") > F.col("__header_row")).join(
         headers, "file_name").select(
         "file_name", "row_no",
-        F.map_from_arrays(F.col("__header"), F.slice(
-            F.concat(F.col("cells"), F.array_repeat(F.lit(None).cast("string"),
-                                                    F.size("__header"))), 1,
-            F.size("__header"))).alias("__row"))
+        "cells", "__header")
     names = sorted({n for r in headers.select(F.explode("__header").alias("n")).distinct()
                    .collect() for n in [r["n"]] if n})
     return body.select("file_name", "row_no",
-                       *[F.col("__row").getItem(n).alias(n) for n in names])
+                       *[F.try_element_at("cells", F.nullif(F.array_position("__header", F.lit(n)), F.lit(0))
+                                          .cast("int")).alias(n) for n in names])

@@ -125,7 +125,7 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
     batch id: good rows into the target's partition for the batch, bad lines
     into the batch's quarantine folder, and the files into the ledger's
     partition for the batch, each by overwrite.  Its start and end events are
-    appended last, unless the log already holds that batch's events.  A batch
+    kept the same way and appended to the run log last, unless they are there already.  A batch
     replayed after a failure therefore rewrites the same partitions and loads
     no file twice.
     """
@@ -159,13 +159,16 @@ def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = N
         counts = run.store.staged(audit.file_counts(new_lines, parsed, fam.target), "ingest")
         write_batch(ledger, counts.select("file_name", "good_rows", "bad_rows"), batch_id)
         tasks = run.tasks(fam, counts)
-        if run.store.exists("run_log"):
-            logged = run.store.read("run_log").where(F.col("queue_id") == run_id).join(
-                tasks.select("process_step"), "process_step", "left_semi")
-            if not logged.isEmpty():
-                return
-        run.append_events(run.store.staged(run.events_for(tasks), "ingest-events")
-                          .select(*LOG_COLUMNS))
+        # The batch's events are fixed under its id first, so a replay appends the same ones once.
+        kept = f"stream.{family}_events"
+        if not run.store.exists(kept) or run.store.read(kept).where(
+                F.col("ingest_batch") == batch_id).isEmpty():
+            write_batch(kept, run.events_for(tasks), batch_id)
+        events = run.store.read(kept).where(F.col("ingest_batch") == batch_id).select(*LOG_COLUMNS)
+        if run.store.exists("run_log") and not run.store.read("run_log").join(
+                events.select("log_id"), "log_id", "left_semi").isEmpty():
+            return
+        run.append_events(events)
 
     query = (lines.writeStream.foreachBatch(ingest)
              .option("checkpointLocation",
