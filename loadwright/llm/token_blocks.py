@@ -108,7 +108,7 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer_file: str, end
 def _read_documents(schema: pa.Schema):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in batch.to_pylist():
+            for b in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
                 ids = unpack(b["packed"], b["bits"], 0, b["ends"][-1])
                 ends = np.array(b["ends"])
                 begins = np.append(0, ends[:-1])

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from loadwright.llm.textwords import AS_WRITTEN, text_slices, word_hashes, word_spans
 
 #: Words that one Python worker remembers before it starts afresh (about 40 bytes each).
-REMEMBERED_WORDS = 3 << 19
+REMEMBERED_WORDS = 1 << 21
 _PROBE = ("Ab", "c.d,", "<x", "7é", "'s")
 
 
@@ -42,8 +42,10 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def ids(tokenizer: Tokenizer, texts: list[str], at_once: int = 4096) -> list[list[int]]:
+    """The ids of each text; few at once, as the tokenizer's results are large objects."""
+    return [x.ids for first in range(0, len(texts), at_once) for x in tokenizer.encode_batch_fast(
+        texts[first:first + at_once], add_special_tokens=False)]
 
 
 class WordEncoder:
