@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.requests import WHITE_SPACE
 
 TASK_NAME_WIDTH = 255
 MESSAGE_WIDTH = 500
+#: What precedes the readable part of a task error's message.
+DESCRIPTION = "Description:"
 
 
 def file_counts(lines: DataFrame, parsed: DataFrame, target_table: str) -> DataFrame:
@@ -113,3 +116,22 @@ def counted(df: DataFrame, name: str, bad: Column | None = None):
     if bad is not None:
         metrics.append(F.count_if(bad).alias("bad_rows"))
     return df.observe(obs, *metrics), obs
+
+
+def error_pattern(message: Column) -> Column:
+    """A message without what differs between occurrences: ``?`` for quoted text, ``#`` for numbers.
+
+    Text up to the first ``Description:`` is dropped, as are white space at the ends.
+    """
+    at = F.instr(message, DESCRIPTION)
+    told = F.when(at > 0, message.substr(at + len(DESCRIPTION), F.length(message))).otherwise(message)
+    general = F.regexp_replace(F.regexp_replace(told, '"[^"]*"', "?"), "[0-9]+", "#")
+    return F.btrim(general, F.lit(WHITE_SPACE))
+
+
+def error_patterns(task_errors: DataFrame) -> DataFrame:
+    """Errors per message pattern, with the runs and tasks hit and when; NULL messages are one group."""
+    return task_errors.groupBy(error_pattern(F.col("message")).alias("pattern")).agg(
+        F.count(F.lit(1)).alias("errors"), F.count_distinct("queue_id").alias("runs"),
+        F.count_distinct("process_step").alias("tasks"),
+        F.min("error_time").alias("first_seen"), F.max("error_time").alias("last_seen"))

@@ -119,9 +119,11 @@ def clean_line(line: Column) -> Column:
         no_bom)
 
 
-# Marks field boundaries while splitting; a private-use character that feed text
-# does not normally hold.  Lines that do hold it take the slower regex split.
+# Marks field boundaries while splitting.  Text that holds the mark itself, or the
+# escape character, is escaped first and restored in the fields.
 FIELD_MARK = "\ue000"
+ESCAPE = "\ue001"
+ESCAPED = [(ESCAPE, ESCAPE + "\ue003"), (FIELD_MARK, ESCAPE + "\ue002")]
 
 
 def split_outside_quotes(line: Column, delimiter: str) -> Column:
@@ -131,13 +133,19 @@ def split_outside_quotes(line: Column, delimiter: str) -> Column:
     delimiter is replaced by a mark only in the segments outside quotes (the
     even ones), and the rejoined line is split at the marks.
     """
-    segments = F.split(line, '"', -1)
+    escaped = line
+    for text, code in ESCAPED:
+        escaped = F.replace(escaped, F.lit(text), F.lit(code))
+    segments = F.split(escaped, '"', -1)
     marked = F.transform(segments, lambda seg, i: F.when(
         i % 2 == 0, F.replace(seg, F.lit(delimiter), F.lit(FIELD_MARK))).otherwise(seg))
-    fast = F.split(F.array_join(marked, '"'), FIELD_MARK, -1)
-    quoted = "\\Q" + delimiter + "\\E"
-    slow = F.split(line, quoted + '(?=(?:[^"]*"[^"]*")*[^"]*\\z)', -1)
-    return F.when(F.instr(line, FIELD_MARK) > 0, slow).otherwise(fast)
+
+    def restored(field_text: Column) -> Column:
+        for text, code in reversed(ESCAPED):
+            field_text = F.replace(field_text, F.lit(code), F.lit(text))
+        return field_text
+
+    return F.transform(F.split(F.array_join(marked, '"'), FIELD_MARK, -1), restored)
 
 
 def unquote(field_value: Column) -> Column:
@@ -253,12 +261,17 @@ def resolve_line_end(name: str) -> str:
 
 @dataclass
 class FeedFormat:
-    """How a family of delimited files is laid out."""
+    """How a family of delimited files is laid out.
+
+    ``whole_records`` says that the lines are records cut from decoded files, which
+    need no cleaning and may span several physical lines.
+    """
 
     delimiter: str = ","
     header: bool = True
     allow_truncate: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
+    whole_records: bool = False
 
 
 def output_name(col: TargetColumn, fmt: FeedFormat) -> str:
@@ -273,7 +286,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[TargetColumn], fmt: FeedForm
     ``lines`` has ``file_name``, ``line_no`` and ``line``.  Empty lines (after
     cleaning) and header lines are not data and are dropped here.  Columns that
     the target issues itself (identity) and the reserved ``FileName`` column
-    take no field.
+    take no field.  A NULL line stands for text that could not be read and is malformed.
 
     The work is laid out as successive projections (fields, raw text, typed
     values, defaults and error flags, reason) so each step refers to the
@@ -281,16 +294,17 @@ def parse_lines(lines: DataFrame, columns: Sequence[TargetColumn], fmt: FeedForm
     """
     cols = [c for c in columns if not c.identity and c.name.lower() != "filename"]
     keys = ["file_name", "line_no", "line"]
-    cleaned = lines.select(*keys, clean_line(F.col("line")).alias("__clean"))
-    data = cleaned.where(F.col("__clean") != "")
+    text = F.col("line") if fmt.whole_records else clean_line(F.col("line"))
+    cleaned = lines.select(*keys, text.alias("__clean"))
+    data = cleaned.where(F.col("__clean").isNull() | (F.col("__clean") != ""))
     if fmt.header:
         data = data.where(F.col("line_no") != 1)
     data = data.select(*keys, "__clean",
                        split_outside_quotes(F.col("__clean"), fmt.delimiter).alias("__fields"))
     data = data.select(
         *keys,
-        ((F.size("__fields") != len(cols)) | ~quotes_balanced(F.col("__clean")))
-        .alias("__malformed"),
+        F.coalesce((F.size("__fields") != len(cols)) | ~quotes_balanced(F.col("__clean")),
+                   F.lit(True)).alias("__malformed"),
         "__fields")
 
     raw_names = [f"__raw{i}" for i in range(len(cols))]

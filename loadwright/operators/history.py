@@ -352,3 +352,54 @@ def run_durations(status: DataFrame) -> DataFrame:
         F.sum(seconds).cast("long").alias("busy_seconds"))
     wall = epoch_seconds(F.col("run_end")) - epoch_seconds(F.col("run_start"))
     return per_run.withColumn("wall_seconds", wall.cast("long"))
+
+
+def overlapping_loads(loads: DataFrame) -> DataFrame:
+    """The loads that overlap a load of the same target by another run, each once.
+
+    ``loads`` has ``target_table``, ``queue_id``, ``start`` and ``end``.  A load overlaps
+    if, of the other runs' loads that start before its end, the latest end is
+    after its start.  Two running maxima find that end: the latest of all, and
+    the latest of those beaten by another run's, for when the first is the load's own.
+    """
+    def moment(time: str, after: int) -> Column:
+        return F.timestamp_diff("MICROSECOND", ntz(EPOCH), F.col(time)) * 2 + after
+
+    # A load asks at its end and counts from its start; asking comes first at equal times.
+    sides = F.array(F.struct(moment("end", 0).alias("at"), F.lit(True).alias("asks")),
+                    F.struct(moment("start", 1).alias("at"), F.lit(False).alias("asks")))
+    points = loads.select("*", F.inline(sides)).withColumn(
+        "held", F.when(~F.col("asks"), F.struct("end", "queue_id")))
+    first = materialize(running_max_before(points, ["target_table"], "at", "held", "latest"), "load-ends")
+    other_run = F.col("held.queue_id") != F.col("latest.queue_id")
+    beaten = first.withColumn("beaten", F.when(other_run, F.least("held", "latest")["end"]))
+    second = running_max_before(beaten, ["target_table"], "at", "beaten", "next_latest")
+    other_end = F.when(F.col("latest.queue_id") != F.col("queue_id"), F.col("latest.end")).otherwise(
+        F.col("next_latest"))
+    return second.where(F.col("asks") & (other_end > F.col("start"))).select(*loads.columns)
+
+
+def target_freshness(status: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per target table of the data flows: its loads, the last finished one, and overlapping loads.
+
+    ``tasks`` are the tasks of the process definitions; a load is a status row
+    of a process and task that fill the target.
+    """
+    flows = tasks.where((F.col("task_kind") == "DataFlow") & F.col("target_name").isNotNull()).select(
+        "process_id", F.col("task_name").alias("etl_task"),
+        F.col("target_name").alias("target_table")).distinct()
+    loads = materialize(status.join(flows, ["process_id", "etl_task"]).select(
+        "target_table", "queue_id", F.col("process_start_date").alias("start"),
+        F.col("process_end_date").alias("end"), "process_status", "target_rows", "start_log_id"), "loads")
+    finished = (F.col("process_status") == "Finished") & F.col("end").isNotNull()
+    totals = loads.groupBy("target_table").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.max(F.when(finished, F.struct("end", "queue_id", "start_log_id", "target_rows"))).alias("last"))
+    overlaps = overlapping_loads(loads.select("target_table", "queue_id", "start", "end").dropna()).groupBy(
+        "target_table").agg(F.count(F.lit(1)).alias("overlapping_loads"))
+    return flows.select("target_table").distinct().join(totals, "target_table", "left").join(
+        overlaps, "target_table", "left").select(
+        "target_table", F.coalesce("loads", F.lit(0)).alias("loads"),
+        F.col("last.end").alias("last_loaded_at"), F.col("last.queue_id").alias("last_queue_id"),
+        F.col("last.target_rows").cast("long").alias("last_rows"),
+        F.coalesce("overlapping_loads", F.lit(0)).alias("overlapping_loads"))

@@ -134,3 +134,28 @@ def request_status_refresh(requests: DataFrame, run_log: DataFrame) -> DataFrame
     return joined.select(
         "queue_id", F.col("request_status").alias("old_status"), new.alias("new_status"),
     ).withColumn("changed", F.col("old_status") != F.col("new_status"))
+
+
+def missing_periods(requests: DataFrame, processes: DataFrame) -> DataFrame:
+    """Each process's periods without a finished run, and whether a new run may be queued.
+
+    The periods are those that any request names.  A gap is submitted for the
+    process's first step and rejected as 'duplicate_active' while a request for
+    the same process, step and period waits or runs.
+    """
+    month = effective_month(F.col("calendar_month")).alias("calendar_month")
+    entry = process_steps(processes).groupBy("process_id").agg(F.min("step_id").alias("start_step_id"))
+    # One entry per calendar month, so the list stays short however many requests there are.
+    periods = requests.select(F.struct("calendar_year", month).alias("p")).distinct().select(
+        F.collect_list("p")).scalar()
+    runs = requests.select("process_id", "start_step_id", "calendar_year", month, "request_status")
+    period = ["process_id", "calendar_year", "calendar_month"]
+    finished = runs.where(F.col("request_status") == 2).select(*period)
+    active = runs.where(F.col("request_status").isin(0, 1)).join(
+        entry.withColumnRenamed("start_step_id", "__entry"), "process_id").select(
+        *period, F.coalesce("start_step_id", "__entry").alias("start_step_id")).distinct()
+    gaps = entry.withColumn("periods", periods).select(
+        "process_id", "start_step_id", F.inline("periods")).join(finished, period, "left_anti")
+    return gaps.join(active.withColumn("__active", F.lit(True)), [*period, "start_step_id"], "left").select(
+        *period, "start_step_id", F.col("__active").isNull().alias("accepted"),
+        F.when(F.col("__active"), "duplicate_active").alias("reason"))

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from loadwright.functions.times import ntz
 from loadwright.operators import audit, conform
 from loadwright.operators.conform import FeedFormat
+from loadwright.operators.currency import monthly_amounts
 from loadwright.operators.sinks import TableStore, check_single_writer, truncate_load
 from loadwright.session import warehouse_dir
+from loadwright.sources.delimited import file_records
 from loadwright.sources.tables import SourceTables
 
 LOG_COLUMNS = ["log_id", "queue_id", "process_step", "process_date", "status_id",
@@ -158,15 +160,19 @@ class FeedRun:
         return log
 
     def load(self, family: Family, lines: DataFrame | None = None,
-             append_log: bool = True, abort_on_bad_rows: bool = False) -> dict[str, DataFrame]:
+             append_log: bool = True, abort_on_bad_rows: bool = False,
+             files: DataFrame | None = None) -> dict[str, DataFrame]:
         """Truncate-and-load one family; returns target, bad rows and file counts.
 
+        ``files`` names the files of ``lines`` where that is cheaper than reading the lines.
+
         With ``append_log`` false no events are written, so a set of concurrent
         loads can log all its files at once (one writer for the log table).
         With ``abort_on_bad_rows`` a load that has any bad line stops before the
         target is touched; by default good rows load and the file is Failed.
         """
-        files = self.files(family) if lines is None else lines
+        if files is None:
+            files = self.files(family) if lines is None else lines
         parsed = self.parse_staged(family, lines)
         if abort_on_bad_rows:
             bad_count = parsed.where(F.col("reason").isNotNull()).count()
@@ -223,6 +229,47 @@ def cost_centre_feed_load(spark: SparkSession, root: str, **kw) -> DataFrame:
     return _load(spark, root, "costctr", **kw)
 
 
+# Journal files as received: records may span lines, so they are cut from the decoded text.
+JOURNAL_FILES = Family("journal-files", "stg.JournalLine",
+                       FeedFormat(",", header=True, renames={"line_no": "line_number"},
+                                  whole_records=True))
+
+
+def journal_file_load(spark: SparkSession, root: str, warehouse: str | None = None,
+                      run_id: int = 1, load_time: dt.datetime | None = None,
+                      folder: str = "/inbox/journal/") -> DataFrame:
+    """Load whole journal files, each in its own encoding, into stg.JournalLine.
+
+    Quoted fields may hold delimiters and line ends.  A file that does not
+    decode is set aside as one malformed record numbered 0.
+    """
+    run = FeedRun(spark, root, warehouse, run_id, load_time)
+    files = run.tables("landing_files").where(F.col("file_name").startswith(folder))
+    target = run.load(JOURNAL_FILES, file_records(files), files=files)["target"]
+    return target.withColumnRenamed("line_no", "record_no")
+
+
+MART = "rpt.JournalMonth"
+
+
+def journal_mart_load(spark: SparkSession, root: str, warehouse: str | None = None,
+                      run_id: int = 1, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load the mart of journal amounts in euro per main account and month.
+
+    The mart's contents are replaced, and the load is logged with the number of
+    journal lines it read and of mart rows it wrote.
+    """
+    run = FeedRun(spark, root, warehouse, run_id, load_time)
+    journal, rates = [conform.good_rows(parsed) for parsed in
+                      run.each_family(run.parse, [FAMILIES["journal"], FAMILIES["fxrate"]])]
+    mart = truncate_load(run.store, MART, monthly_amounts(journal, rates))
+    task = mart.agg(F.lit(f"Load_{MART}").alias("process_step"),
+                    F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("source_rows"),
+                    F.count(F.lit(1)).alias("good_rows"), F.lit(2).cast("smallint").alias("status_id"))
+    run.append_events(run.store.staged(run.events_for(task), "mart-events"))
+    return mart
+
+
 def feed_quarantine(spark: SparkSession, root: str, warehouse: str | None = None,
                     run_id: int = 1) -> DataFrame:
     """Every bad line of the four families with its reason and first failing column."""
@@ -325,6 +372,11 @@ def first_errors(spark: SparkSession, root: str) -> DataFrame:
     return audit.first_errors(SourceTables(spark, root)("task_errors"))
 
 
+def error_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Task errors grouped by message, numbers and quoted names aside."""
+    return audit.error_patterns(SourceTables(spark, root)("task_errors"))
+
+
 # The explicit mapping of cost-centre rows: renames, new types and widths.
 COST_CENTRE_MAPPING = [
     conform.ColumnMapping("cost_centre_id", "cost_centre_id"),

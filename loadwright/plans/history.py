@@ -304,3 +304,33 @@ def run_report_export(spark: SparkSession, root: str, warehouse: str | None = No
     folder = f"{warehouse_dir(spark, root, warehouse)}/reports/load_status_" \
              f"{calendar_year:04d}{calendar_month:02d}"
     return delimited_sink(report, folder)
+
+
+def missing_period_backfill(spark: SparkSession, root: str, warehouse: str | None = None,
+                            requested_by: str = "backfill", now: dt.datetime | None = None) -> DataFrame:
+    """Queue a run for every period that a process never finished; returns the decision per gap.
+
+    The queue is the source's requests and the ``request_queue`` table of
+    ``warehouse`` (a new one without it), to which accepted runs are appended.
+    """
+    t = SourceTables(spark, root)
+    store = TableStore(spark, warehouse or f"{shared_dir(spark)}/backfill-{uuid.uuid4().hex}")
+    queue = t("requests")
+    if store.exists("request_queue"):
+        queue = queue.unionByName(store.read("request_queue", queue.schema))
+    decisions = store.staged(reqops.missing_periods(queue, t("processes")), "backfill")
+    last = queue.select(F.coalesce(F.max("queue_id"), F.lit(0))).scalar()
+    when = ntz(now) if now else F.localtimestamp()
+    issued = {"queue_id": last + 1 + F.monotonically_increasing_id(), "lineage_id": F.expr("uuid()"),
+              "request_status": F.lit(0), "requested_by": F.lit(requested_by),
+              "requested_date": when, "scheduled_date": when, "process_option": F.lit(None)}
+    store.append("request_queue", decisions.where("accepted").select(*[
+        issued.get(f.name, F.col(f.name) if f.name in decisions.columns else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in queue.schema]))
+    return decisions
+
+
+def target_table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Last load of every target table, and how many of its loads overlapped another run's."""
+    return history.target_freshness(
+        _status(spark, root), catalog.step_tasks(SourceTables(spark, root)("processes")))

@@ -9,16 +9,17 @@ The resulting lines feed :func:`loadwright.operators.conform.parse_lines`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 
 
 def _decode_files(encoding: str):
-    import re
-
     import pandas as pd
 
     breaks = re.compile(r"\r\n|\n|\r")
@@ -35,6 +36,34 @@ def _decode_files(encoding: str):
     return run
 
 
+@F.udf(ArrayType(StringType()), useArrow=False)
+def _split_records(content, encoding):
+    """The records of one file: ended by CRLF outside double quotes; None if it does not decode."""
+    try:
+        text = bytes(content).decode(encoding).removeprefix("\ufeff")
+    except (UnicodeDecodeError, LookupError):
+        return None
+    records, start = [], 0
+    for found in re.finditer(r'"[^"]*(?:"|\Z)|\r\n', text):
+        if found.group() == "\r\n":
+            records.append(text[start:found.start()])
+            start = found.end()
+    return [*records, text[start:]]
+
+
+def file_records(files: DataFrame, default_encoding: str = "windows-1252") -> DataFrame:
+    """The records of whole files, as (file_name, line_no, line) with records numbered from 1.
+
+    ``files`` has ``file_name``, ``encoding`` (NULL means the default) and the
+    binary ``content``.  Line ends inside double quotes belong to their record,
+    and a quote that is never closed takes the rest of the file.  A file that
+    does not decode gives one row numbered 0 with a NULL line.
+    """
+    records = _split_records("content", F.coalesce("encoding", F.lit(default_encoding)))
+    return files.select("file_name", F.posexplode_outer(records).alias("at", "line")).select(
+        "file_name", F.coalesce(F.col("at") + 1, F.lit(0)).cast("long").alias("line_no"), "line")
+
+
 def read_lines(spark: SparkSession, path: str, glob: str | None = None,
                encoding: str = "utf-8") -> DataFrame:
     """Every line of the text files at ``path`` with its file and 1-based line number.
