@@ -7,7 +7,7 @@ threshold k, which gives both the expected grade and the probability of
 reaching a grade.
 
 Features of a text are its distinct words (A-Z lower-cased, without
-punctuation) and the shares of its words that end in the same two punctuation
+punctuation), the beginnings of longer words, and the shares of its words that end in the same two punctuation
 marks, are written in capitals, or repeat the word before.  They are known by their
 64-bit hashes only.
 """
@@ -35,6 +35,9 @@ MAX_FEATURES = 2048
 #: of copies does not decide), and a correlation so many standard errors from zero.
 MIN_DOCUMENTS, MIN_SHARE, MIN_ERRORS = 10, 0.01, 4.0
 
+#: First bytes of longer words that are a feature of their own, as words come in many forms.
+STEM_BYTES = 4
+
 _PLAIN = LOWER_CASED.copy()
 _PLAIN[[ord(c) for c in string.punctuation]] = 0
 _IS_MARK = np.isin(np.arange(256), [ord(c) for c in string.punctuation])
@@ -59,9 +62,13 @@ def _features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
                              np.full(len(capitals), mix(_CAPITALS[None])[0]),
                              mix(endings + np.uint64(1 << 20))])
     share_of = text_of[np.concatenate([repeats, capitals, marked])]
-    hashes = np.concatenate([words, shares])
-    texts = np.concatenate([text_of, share_of])
-    values = np.concatenate([np.zeros(len(words)), 1 / counts[share_of]])
+    longer = np.flatnonzero(ends - at > STEM_BYTES)
+    stems = np.zeros(len(longer), dtype=np.uint64)
+    for byte in range(STEM_BYTES):
+        stems = stems * np.uint64(256) + _PLAIN[data[at[longer] + byte]].astype(np.uint64)
+    hashes = np.concatenate([words, mix(stems + np.uint64(1 << 60)), shares])
+    texts = np.concatenate([text_of, text_of[longer], share_of])
+    values = np.concatenate([np.zeros(len(words) + len(longer)), 1 / counts[share_of]])
     order = np.lexsort((hashes, texts))
     hashes, texts, values = hashes[order], texts[order], values[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1])
@@ -137,11 +144,13 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, key: str = "doc_id", te
 
 
 def _chosen_features(document, hashes, amounts, grades) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose presence is clearly tied to the grade, and their values by document."""
+    """The features whose presence clearly tells some grades from the higher ones, and their values."""
     distinct, which, held = np.unique(hashes, return_inverse=True, return_counts=True)
-    deviation = grades - grades.mean()
-    errors = np.abs(np.bincount(which, deviation[document])) / (
-        np.sqrt(held) * max(deviation.std(), 1e-9))
+    errors = np.zeros(len(distinct))
+    for grade in range(int(grades.max())):
+        deviation = (grades > grade) - np.mean(grades > grade)
+        errors = np.maximum(errors, np.abs(np.bincount(which, deviation[document])) / (
+            np.sqrt(held) * max(deviation.std(), 1e-9)))
     errors[(held < max(MIN_DOCUMENTS, MIN_SHARE * len(grades))) | (errors < MIN_ERRORS)] = 0
     best = np.sort(np.argsort(-errors, kind="stable")[:min(MAX_FEATURES, int((errors > 0).sum()))])
     column = np.full(len(distinct), -1)
@@ -165,10 +174,10 @@ def _fit(matrix: np.ndarray, grades: np.ndarray, levels: int, steps: int = 800,
     n = matrix.shape[1]
     for step in range(1, steps + 1):
         thresholds = np.cumsum(np.append(values[n], np.exp(values[n + 1:])))
-        error = _logistic((matrix @ values[:n])[:, None] - thresholds) - above
+        error = _logistic((matrix @ values[:n].astype(np.float32))[:, None] - thresholds) - above
         by_threshold = -error.mean(axis=0)
         tail = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.concatenate([matrix.T @ error.sum(axis=1) / len(grades) + penalty * values[:n],
+        slope = np.concatenate([matrix.T @ error.sum(axis=1).astype(np.float32) / len(grades) + penalty * values[:n],
                                 tail[:1], tail[1:] * np.exp(values[n + 1:])])
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope ** 2

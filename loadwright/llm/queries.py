@@ -94,9 +94,12 @@ KEEP_PROBABILITY = 0.5
 
 
 def document_grades(labels: DataFrame) -> DataFrame:
-    """Graded ratings of labelled documents: 0 junk, 1 readable but toxic, 2 good."""
-    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(
-        F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2).alias("grade"))
+    """Graded ratings of labelled documents: 0 toxic, 1 junk, 2 good.
+
+    Toxic is the lowest grade, so that more insults never make a text look better.
+    """
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(
+        F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))
 
 
 def document_quality(spark: SparkSession, source_root: str) -> DataFrame:
