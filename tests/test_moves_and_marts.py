@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def test_files_are_cut_into_records(spark):
     """File contents made up for the test: quotes, line ends, encodings and unreadable bytes."""
-    text = '﻿a,b\r\n"x\r\ny",1\r\n\r\n"q""\r\n""",2\nz\r\n"open\r\nrest'
+    text = '\ufeffa,b\r\n"x\r\ny",1\r\n\r\n"q""\r\n""",2\nz\r\n"open\r\nrest'
     files = [("u8", "utf-8", text.encode()), ("u16", "utf-16", text[1:].encode("utf-16")),
              ("ansi", None, "café\r\n".encode("cp1252")), ("bad", "utf-8", b"\xff\xfe\xfd"),
              ("unknown", "no-such", b"a"), ("empty", None, b"")]
@@ -40,10 +40,10 @@ def test_journal_files_load_and_fail_their_run(spark, small_root, tmp_path):
 
 
 def test_private_use_characters_do_not_split_fields(spark):
-    line = 'ab,"c,",,'
+    line = 'a\ue000b,"c,\ue001",\ue001\ue002,\ue001\ue003'
     row = spark.createDataFrame([(line,)], "line string").select(
         split_outside_quotes(F.col("line"), ",").alias("f")).first()
-    assert row["f"] == ["ab", '"c,"', "", ""]
+    assert row["f"] == ["a\ue000b", '"c,\ue001"', "\ue001\ue002", "\ue001\ue003"]
 
 
 def test_mart_converts_at_the_rate_of_the_day(spark, small_root, tmp_path):
