@@ -1,8 +1,9 @@
 """Dropping the lines that a site repeats over its pages.
 
 A line is boilerplate of its site when the share of the site's pages that hold
-it exceeds a ratio.  Only line hashes are counted and joined; the texts meet
-the lines to drop once, at the end.
+it exceeds a ratio.  Pages with the same lines count as one, so that many copies of
+a page do not make its own lines boilerplate.  Only line hashes are counted and
+joined; the texts meet the lines to drop once, at the end.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Share of a site's pages above which a line is boilerplate, and the fewest pages that show it.
-MAX_RATIO = 0.05
+#: Sites vary their notices and adverts, so each is on a few pages in a hundred or less.
+MAX_RATIO = 0.005
 MIN_PAGES = 3
 
 
@@ -24,12 +26,13 @@ def _line_hashes(text: Column) -> Column:
 def site_boilerplate(pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO,
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """``site``, ``line`` (hash) and ``ratio`` of every line that more than ``max_ratio`` of the
-    site's pages hold, and at least ``min_pages`` of them."""
+    site's different pages hold, and at least ``min_pages`` of them."""
     lines = pages.select(F.col(site).alias("site"), F.col(text).alias("text"))
     # The null line of each page counts the page itself.
-    counted = lines.select("site", F.explode(F.concat(
+    different = lines.select("site", F.concat(
         F.array(F.lit(None).cast("long")),
-        F.coalesce(F.array_distinct(_line_hashes(F.col("text"))), F.array()))).alias("line"))
+        F.coalesce(F.array_distinct(_line_hashes(F.col("text"))), F.array())).alias("lines")).distinct()
+    counted = different.select("site", F.explode("lines").alias("line"))
     counts = counted.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
     totals = counts.where("line IS NULL").select(F.col("site").alias("of"),
                                                  F.col("pages").alias("total"))

@@ -36,6 +36,17 @@ def test_lines_that_a_site_repeats(spark):
         (4, "s", "text 4", 0), (5, None, "Menu", 0), (6, "s", None, 0), (7, "s", "", 0)}
 
 
+def test_rare_notices_and_copies_on_a_large_site(spark):
+    """Pages made up for this test: 3 % hold a notice, and one page has 200 copies."""
+    pages = spark.createDataFrame(
+        [(i, "s", f"text {i}\nAll rights reserved" if i < 30 else f"text {i}") for i in range(1000)]
+        + [(i, "s", "copied\npage") for i in range(1000, 1200)], "page long, host string, body string")
+    found = {r.page: (r.body, r.dropped_lines)
+             for r in site_lines.drop_site_lines(pages, "page", "host", "body").collect()}
+    assert found == {i: (f"text {i}", int(i < 30)) for i in range(1000)} | {
+        i: ("copied\npage", 0) for i in range(1000, 1200)}
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("a.org", "/x", "block"), ("org", "/", "allow"), ("a.org", "/x/y", "allow"),
                                    ("a.org", "/x", "allow"), ("com", "", "block")],
