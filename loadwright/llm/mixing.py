@@ -3,7 +3,7 @@
 Every source gets a share of the words by weight, at most ``MAX_PASSES`` times
 its own size; what a small source cannot give goes to the others by weight.
 Within a source, documents come in a fixed random order, again and again, until
-the target is met.  A source's weight may change over the run, linearly from
+the target is met; one that is longer than what is left is passed over.  A source's weight may change over the run, linearly from
 ``start`` to ``end``: its share of words taken by time t is the integral of that
 schedule, and inverting it gives each document copy its position between 0 and
 1.  Sorting by position gives the training order.
@@ -58,14 +58,52 @@ def capped_targets(sources: DataFrame) -> DataFrame:
     return levels.withColumn("target", F.least(cap, level * F.col("weight"))).drop("level", "free")
 
 
+def _with_ends(rows: DataFrame) -> DataFrame:
+    """Add ``ends``: the size of all rows of the group up to each row, by bucket, order and row."""
+    earlier = Window.partitionBy("group").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    buckets = rows.groupBy("group", "bucket").agg(F.sum("size").alias("held")).select(
+        "group", "bucket", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("passed"))
+    inside = Window.partitionBy("group", "bucket").orderBy("order", "row").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("within", F.sum("size").over(inside)).join(buckets, ["group", "bucket"])
+            .withColumn("ends", F.col("passed") + F.col("within")).drop("passed", "within"))
+
+
+def _more_that_fit(placed: DataFrame) -> DataFrame:
+    """``row`` and ``more``: the demand met by further copies that fit what is left of the targets.
+
+    Copies go on in order, pass by pass, and each is taken unless it is longer than
+    what is left.  A round takes all up to the first that is too long by then; in
+    random order, few rounds are needed until none fits.
+    """
+    copies = placed.where((F.col("size") > 0) & (F.size("demand") < MAX_PASSES)).select(
+        "group", "row", "order", "size", "bucket",
+        F.explode(F.sequence(F.size("demand"), F.lit(MAX_PASSES - 1))).alias("pass"))
+    copies = copies.withColumn("bucket", F.col("pass") * BUCKETS + F.col("bucket")).drop("pass")
+    met = placed.groupBy("group").agg(F.max("target").alias("target"),
+                                      F.sum(F.size("demand") * F.col("size")).alias("met"))
+    taken = placed.where("false").select("row", F.col("size").alias("end"))
+    while not (met := materialize(met.where("met + 1 <= target"), "met")).isEmpty():
+        tried = materialize(_with_ends(copies.join(broadcast_if_small(met), "group")
+                                       .where("met + size <= target")), "tried")
+        fitting = tried.where("met + ends <= target").withColumn("end", F.col("met") + F.col("ends"))
+        taken = taken.union(fitting.select("row", "end"))
+        met = fitting.groupBy("group").agg(F.max("target").alias("target"), F.max("end").alias("met"))
+        copies = tried.where("met + ends > target").drop("target", "met", "ends")
+    return taken.groupBy("row").agg(F.sort_array(F.collect_list("end")).alias("more"))
+
+
 def mixing_plan(documents: DataFrame, key: str = "doc_id", source: str = "source",
                 text: str = "text", weigh=ranked_sources) -> DataFrame:
     """One row per document: key, source, text_hash, size, source_size, target, taken, positions.
 
     ``taken`` is the number of words that the mix takes of a document, repeats
     counted, and ``positions`` has one place between 0 and 1 for each copy taken.
-    Only whole documents are taken: all copies that fit the target, and then one
-    more of the document that best fills what is left.  ``weigh`` adds weight, start and end to the table of source sizes.
+    Only whole documents are taken: copies in order as long as any fits the target, and then
+    one more if that comes closer to it.  So a source misses its target by half of the shortest
+    document that could be repeated at most.  ``weigh`` adds weight, start and end to the
+    table of source sizes.
     Null sources form one source, null and empty texts have size 0 and are taken once.
     """
     named = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # null-free group name
@@ -77,19 +115,14 @@ def mixing_plan(documents: DataFrame, key: str = "doc_id", source: str = "source
         .withColumn("bucket", F.pmod("order", F.lit(BUCKETS))), "sizes")
     sizes = rows.groupBy("group", "source").agg(F.sum("size").alias("source_size"))
     targets = materialize(capped_targets(weigh(sizes)).drop("source"), "targets")
-    earlier = Window.partitionBy("group").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    buckets = rows.groupBy("group", "bucket").agg(F.sum("size").alias("held")).select(
-        "group", "bucket", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("passed"))
-    inside = Window.partitionBy("group", "bucket").orderBy("order", "row").rowsBetween(
-        Window.unboundedPreceding, -1)
-    placed = (rows.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-              .join(buckets, ["group", "bucket"]).join(broadcast_if_small(targets), "group")
-              .withColumn("ends", F.col("passed") + F.col("within") + F.col("size")))
+    placed = _with_ends(rows).join(broadcast_if_small(targets), "group")
     passes = F.array(*[F.col("ends") + i * F.col("source_size") for i in range(MAX_PASSES)])
     demand = F.when(F.col("size") == 0, F.slice(passes, 1, 1)).otherwise(
         F.filter(passes, lambda x: x <= F.col("target")))
     placed = materialize(placed.withColumn("demand", demand), "placed")
+    more = materialize(_more_that_fit(placed), "more")
+    placed = placed.join(broadcast_if_small(more), "row", "left").withColumn(
+        "demand", F.concat("demand", F.coalesce("more", F.array().cast("array<long>"))))
     left = materialize(placed.groupBy("group").agg(
         (F.max("target") - F.sum(F.size("demand") * F.col("size"))).alias("left")), "left")
     gap = F.abs(F.col("size") - F.col("left"))

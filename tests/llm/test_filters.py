@@ -103,3 +103,14 @@ def test_mix_meets_its_targets(spark, documents, nothing, small_root):
     taken = sum(r.taken for r in mixing.mixing_plan(documents).dropDuplicates(["doc_id", "text_hash"]).collect())
     assert mixed.columns == documents.columns and mixed.count() > 0 and taken > 0
     assert mixing.mixed_documents(nothing).collect() == []
+
+
+def test_long_documents_leave_room_for_short_ones(spark):
+    """Documents made up for this test: in each source, one holds half of the words."""
+    docs = spark.createDataFrame(
+        [(f"{source}{i}", source, "word " * (8 if i else 400)) for source in "abc" for i in range(51)],
+        "doc_id string, source string, text string")
+    plan = mixing.mixing_plan(docs).collect()
+    taken = {s: sum(r.taken for r in plan if r.source == s) for s in "abc"}
+    assert taken == {"a": 400, "b": 800, "c": 1200}
+    assert all(0 < p <= 1 for r in plan for p in r.positions) and max(len(r.positions) for r in plan) <= 3
