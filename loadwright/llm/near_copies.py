@@ -252,6 +252,12 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
     nothing, not even each other.  Texts of fewer than five words are compared as
     one shingle.  A null key is never a component's id unless it has no other.
     """
+    return _judged(documents, key, text, similarity).select(
+        F.col("key").alias(key), "n_shingles", "component_id", "kept")
+
+
+def _judged(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """The rows of :func:`near_copies` with the hash of each text; the key is named ``key``."""
     sketches = materialize(documents.select(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
         F.xxhash64(F.col(text).cast("string")).alias("text_hash"))
@@ -263,13 +269,18 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
     named = placed.join(placed.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     component = F.coalesce("component_id", "key")
     return sketches.join(named.select("node", "component_id"), "node", "left").select(
-        F.col("key").alias(key), "n_shingles", component.alias("component_id"),
+        "key", "text_hash", "n_shingles", component.alias("component_id"),
         F.col("key").eqNullSafe(component).alias("kept"))
 
 
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
                         similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that stay, with all their columns.  Rows that share a key stay or go together."""
-    dropped = materialize(near_copies(documents, key, text, similarity).where("NOT kept")
-                          .select(F.col(key).alias("dropped")).distinct(), "dropped")
-    return documents.join(broadcast_if_small(dropped), F.col(key) == F.col("dropped"), "left_anti")
+    """The documents that stay, with all their columns.
+
+    Rows that share key and text stay or go together, also those without a key.
+    """
+    dropped = materialize(_judged(documents, key, text, similarity).where("NOT kept").select(
+        F.col("key").alias("dropped"), F.col("text_hash").alias("dropped_hash")).distinct(), "dropped")
+    return documents.join(broadcast_if_small(dropped), (
+        F.xxhash64(F.col(text).cast("string")) == F.col("dropped_hash"))
+        & F.col(key).eqNullSafe(F.col("dropped")), "left_anti")

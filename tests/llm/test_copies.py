@@ -34,6 +34,13 @@ def test_near_copies_match_all_pairs(documents):
     assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 7, 9, 10, None}
 
 
+def test_near_copies_without_a_key_go(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (None, "One two  three"), (None, "something else")],
+                                 "doc_id long, text string")
+    kept = near_copies.without_near_copies(docs).collect()
+    assert sorted(r.text for r in kept) == ["one two three", "something else"]
+
+
 def test_near_copies_on_whole_table(spark, small_root):
     docs = queries.read_table(spark, small_root, "documents")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
