@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import (contamination, mixing, near_copies, page_text, quality, site_lines,
-                            stream_dedup, token_blocks, token_counts, url_rules)
+from loadwright.llm import (contamination, manifest, mixing, near_copies, page_text, quality, shards,
+                            site_lines, stream_dedup, token_alignment, token_blocks, token_counts, url_rules)
 from loadwright.llm.wordpieces import tokenizer_path
 from loadwright.session import read_table, shared_dir
 
@@ -114,3 +114,50 @@ def document_quality(spark: SparkSession, source_root: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, source_root: str) -> DataFrame:
     """The component of near copies that each document belongs to, and whether it stays."""
     return near_copies.near_copies(read_table(spark, source_root, "documents"))
+
+
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, source_root: str) -> DataFrame:
+    """The shard and slot of every document; shards are near equal in bytes.
+
+    Length and language are the same for equal texts, so these stay together.
+    """
+    documents = read_table(spark, source_root, "documents")
+    placed = shards.shard_documents(documents, {
+        "length": F.log1p(F.char_length("text")), "lang": shards.category(F.col("lang"))}, SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+
+def document_token_alignment(spark: SparkSession, source_root: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how common their links are."""
+    pieces = tokenizer_path(PIECE_VOCABULARY)
+    aligned = token_alignment.align_tokens(read_table(spark, source_root, "documents"),
+                                           tokenizer_path(BYTE_VOCABULARY), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest),
+                                       token_alignment.vocabulary_size(pieces))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        "groups_sha256", "n_overlaps")
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def document_manifest(spark: SparkSession, source_root: str) -> DataFrame:
+    """The Merkle proof of every document, tried out on texts of which a third have lost their capitals."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = manifest.row_hash(fields)
+    lowered = manifest.row_hash([*fields[:-1], F.translate("text", CAPITALS, CAPITALS.lower())])
+    rows = read_table(spark, source_root, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"), F.when(tampered, lowered).otherwise(leaf).alias("found"))
+    proven = manifest.merkle_proofs(rows, "lang", "doc_id", "leaf")
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"),
+                         manifest.fold(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
