@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.codes import status_name, task_outcome, task_status_name
 from loadwright.functions.times import ntz
-from loadwright.operators.ordered import kth_largest, running_max_before
+from loadwright.operators.ordered import (exclusive_prefix, kth_largest, running_max_before,
+                                          with_neighbours)
 from loadwright.session import materialize
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -237,6 +238,31 @@ def duplicate_log_events(run_log: DataFrame) -> DataFrame:
             .select("log_id", "kept_log_id", "queue_id", "process_step"))
 
 
+def task_attempts(run_log: DataFrame) -> DataFrame:
+    """Every attempt of every task, with its own start and end.
+
+    An event written twice counts once.  In time order, a start and the end right after it are an
+    attempt; a start followed by another start, or by nothing, stays open, and an end
+    without a start before it is an attempt of its own.
+    """
+    task = ["queue_id", "process_step"]
+    events = run_log.groupBy(*LOG_CONTENT).agg(F.min("log_id").alias("log_id"))
+    seen = with_neighbours(events, task, ["process_date", "log_id"],
+                           ["status_id", "process_date", "rows_affected"])
+    starts = F.col("status_id") == 1
+    ended = F.when(~starts, F.struct("status_id", "process_date", "rows_affected")).when(
+        F.col("after.status_id") != 1, F.struct("after.status_id", "after.process_date", "after.rows_affected"))
+    attempts = seen.where(starts | F.coalesce(F.col("before.status_id") != 1, F.lit(True))).select(
+        *task, "place", F.when(starts, F.col("process_date")).alias("started_at"), ended.alias("end"),
+        F.lit(1).cast("long").alias("one"))
+    numbered = exclusive_prefix(attempts, task, "place", "one", "earlier", "sum")
+    seconds = epoch_seconds(F.col("end.process_date")) - epoch_seconds(F.col("started_at"))
+    return numbered.select(
+        *task, (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("attempt_no"), "started_at",
+        F.col("end.process_date").alias("ended_at"), F.col("end.status_id").alias("end_status_id"),
+        F.col("end.rows_affected").alias("rows_affected"), seconds.alias("duration_seconds"))
+
+
 def late_log_events(run_log: DataFrame) -> DataFrame:
     """Events written after an event of the same run that happened later."""
     log = run_log.select("log_id", "queue_id", "process_date")

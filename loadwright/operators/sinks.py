@@ -84,6 +84,12 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name, df.schema)
 
+    def replace_parts(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Replace only the partitions that ``df`` has rows for; ``df`` must not read the table itself."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
+        return self.read(name, df.schema)
+
 
 def check_single_writer(targets: Sequence[str]) -> None:
     """Refuse a set of loads that writes one target twice."""

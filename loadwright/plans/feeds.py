@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import ntz
-from loadwright.operators import audit, conform
+from loadwright.operators import audit, conform, drift
 from loadwright.operators.conform import FeedFormat
 from loadwright.operators.currency import monthly_amounts
 from loadwright.operators.sinks import TableStore, check_single_writer, truncate_load
@@ -147,12 +147,17 @@ class FeedRun:
         return self.events_for(self.tasks(family, counts))
 
     def append_events(self, events: DataFrame) -> DataFrame:
-        """Append a load's events to the run log and mark the run: Failed (4) if any task failed.
+        """Append a load's events to the run log and mark the run: Failed (4) if any task of it failed.
 
-        The ``run_status`` table holds the status of each run's latest load.
+        The ``run_status`` table holds one status per run; a run that failed stays Failed, whatever
+        it loads later.
         """
         log = self.store.append("run_log", events.select(*LOG_COLUMNS))
         failed = F.coalesce(F.bool_or(F.col("status_id") == 4), F.lit(False))
+        if self.store.exists("run_status"):
+            before = self.store.read("run_status", "queue_id long, status_id smallint").where(
+                (F.col("queue_id") == self.run_id) & (F.col("status_id") == 4))
+            failed |= F.lit(not before.isEmpty())
         (events.agg(F.when(failed, 4).otherwise(2).cast("smallint").alias("status_id"))
          .withColumn("queue_id", F.lit(self.run_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -532,3 +537,18 @@ def quarantine_summary(spark: SparkSession, root: str, warehouse: str | None = N
             "files", (F.col("bad_lines") / total).cast("double").alias("share"))
 
     return _union(run.each_family(one))
+
+
+def feed_value_drift(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Compare each journal file's values with those of the file before it.
+
+    A file that has no summary in the warehouse yet is read and summarised; files known by name are not
+    read again.
+    """
+    run = FeedRun(spark, root, warehouse)
+    family, table = FAMILIES["journal"], "stg.JournalLine_summary"
+    lines = run.lines(family)
+    if run.store.exists(table):
+        lines = lines.join(run.store.read(table).select("file_name"), "file_name", "left_anti").select(*lines.columns)
+    summaries = drift.file_summaries(conform.good_rows(run.parse(family, lines)))
+    return drift.compare_files(run.store.append(table, summaries))

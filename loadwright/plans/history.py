@@ -90,6 +90,11 @@ def late_log_events(spark: SparkSession, root: str) -> DataFrame:
     return history.late_log_events(SourceTables(spark, root)("run_log"))
 
 
+def task_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt of every task, retries and open attempts included."""
+    return history.task_attempts(SourceTables(spark, root)("run_log"))
+
+
 def decode_codes(spark: SparkSession, root: str) -> DataFrame:
     return history.decode_codes(SourceTables(spark, root)("run_log"))
 
@@ -306,25 +311,28 @@ def run_report_export(spark: SparkSession, root: str, warehouse: str | None = No
     return delimited_sink(report, folder)
 
 
+BACKFILL_QUEUE = "ctl.RequestQueue"
+
+
 def missing_period_backfill(spark: SparkSession, root: str, warehouse: str | None = None,
                             requested_by: str = "backfill", now: dt.datetime | None = None) -> DataFrame:
     """Queue a run for every period that a process never finished; returns the decision per gap.
 
-    The queue is the source's requests and the ``request_queue`` table of
-    ``warehouse`` (a new one without it), to which accepted runs are appended.
+    The queue is the ``ctl.RequestQueue`` table of the warehouse.  The first call fills it with the
+    source's requests; accepted runs are appended, so that the next call finds them waiting.
     """
     t = SourceTables(spark, root)
-    store = TableStore(spark, warehouse or f"{shared_dir(spark)}/backfill-{uuid.uuid4().hex}")
-    queue = t("requests")
-    if store.exists("request_queue"):
-        queue = queue.unionByName(store.read("request_queue", queue.schema))
+    store = TableStore(spark, warehouse_dir(spark, root, warehouse))
+    if not store.exists(BACKFILL_QUEUE):
+        store.append(BACKFILL_QUEUE, t("requests"))
+    queue = store.read(BACKFILL_QUEUE, t("requests").schema)
     decisions = store.staged(reqops.missing_periods(queue, t("processes")), "backfill")
     last = queue.select(F.coalesce(F.max("queue_id"), F.lit(0))).scalar()
     when = ntz(now) if now else F.localtimestamp()
     issued = {"queue_id": last + 1 + F.monotonically_increasing_id(), "lineage_id": F.expr("uuid()"),
               "request_status": F.lit(0), "requested_by": F.lit(requested_by),
               "requested_date": when, "scheduled_date": when, "process_option": F.lit(None)}
-    store.append("request_queue", decisions.where("accepted").select(*[
+    store.append(BACKFILL_QUEUE, decisions.where("accepted").select(*[
         issued.get(f.name, F.col(f.name) if f.name in decisions.columns else F.lit(None))
         .cast(f.dataType).alias(f.name) for f in queue.schema]))
     return decisions

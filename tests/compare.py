@@ -11,7 +11,7 @@ import duckdb
 
 SOURCE_TABLES = ("processes", "requests", "run_log", "task_errors", "target_columns",
                  "landing_lines", "list_fields", "list_items", "list_changes", "push_outcomes",
-                 "entities")
+                 "entities", "source_rows")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

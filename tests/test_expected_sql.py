@@ -3,11 +3,11 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from loadwright.plans import entities, feeds, history, lists
+from loadwright.plans import entities, extracts, feeds, history, lists
 from loadwright.plans.expected import available, expected_sql
 from loadwright.streaming import log_streams
 
-MODULES = (history, feeds, lists, entities, log_streams)
+MODULES = (history, feeds, lists, entities, extracts, log_streams)
 
 
 def job(name):

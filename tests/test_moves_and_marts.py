@@ -106,9 +106,12 @@ def test_second_backfill_accepts_nothing(spark, small_root, tmp_path):
     accepted = first.where("accepted").count()
     second = history.missing_period_backfill(spark, small_root, warehouse=str(tmp_path))
     assert accepted > 0 and second.where("accepted").isEmpty()
-    queue = spark.read.parquet(f"{tmp_path}/request_queue")
-    assert queue.count() == accepted == queue.select("queue_id").distinct().count()
-    assert queue.select("lineage_id").distinct().count() == accepted
+    queue = spark.read.parquet(f"{tmp_path}/ctl/RequestQueue")
+    held = spark.read.parquet(f"{small_root}/requests.parquet")
+    assert held.exceptAll(queue.select(*held.columns)).isEmpty()
+    added = queue.join(held, "queue_id", "left_anti")
+    assert added.count() == accepted == added.select("queue_id").distinct().count()
+    assert added.select("lineage_id").distinct().count() == accepted
 
 
 def test_overlaps_agree_with_comparing_all_loads(spark):
