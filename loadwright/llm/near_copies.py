@@ -9,8 +9,8 @@ similarity of ``SIMILARITY`` or more; linked documents form components.
 3. Each bucket's members are compared with its most central member only.  In a
    family of copies that one is close to the original, so this links nearly all
    of them with as many comparisons as members.
-4. In buckets whose members are still apart, those of different parts are compared
-   with each other, in blocks of bounded size that return only the links found.
+4. In buckets whose members are still apart, those outside the largest part are compared
+   with all others, in blocks of bounded size that return only the links found.
 5. Comparisons take the signatures in batches of 32 minima and stop as soon as
    the posterior probability of reaching the similarity falls below ``MISS``.
    Pairs that survive all batches are verified on their full shingle sets.
@@ -231,13 +231,20 @@ def near_copy_links(documents: DataFrame, sketches: DataFrame, text: str,
     parts = centre.join(above, "centre", "left").select(
         "node", F.coalesce("above", "centre").alias("part"))
     placed = members.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    split = placed.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.min("part").alias("least"), F.max("part").alias("most")
-    ).where("least < most").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    # Members outside a bucket's largest part are compared with all others, those inside it with them only.
+    sizes = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket").agg(
+        F.sum("size").alias("members"), F.max(F.struct("size", "part")).alias("main")).where(
+        F.col("members") > F.col("main.size"))
+    split = sizes.select("bucket", F.col("main.part").alias("main"),
+                         F.ceil((F.col("members") - F.col("main.size")) / BLOCK).cast("int").alias("strays"),
+                         F.ceil(F.col("main.size") / BLOCK).cast("int").alias("mains"))
+    inside = F.col("part") == F.col("main")
+    own = F.when(inside, F.col("strays") + F.pmod(F.xxhash64("node"), F.col("mains"))).otherwise(
+        F.pmod(F.xxhash64("node"), F.col("strays")))
+    last = F.when(inside, F.col("strays")).otherwise(F.col("strays") + F.col("mains")) - 1
     blocks = (placed.join(split, "bucket").join(signatures, "node").join(sets, "node")
               .withColumn("percent", F.lit(round(100 * similarity)))
-              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("own", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
               .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
     return links.select("a", "b").unionByName(
         blocks.groupBy("bucket", "low", "high").applyInArrow(_compare_block, "a long, b long"))
@@ -249,7 +256,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``component_id`` is the smallest key that links lead to, and the document of
     that key stays.  Null and empty texts have no shingles and are linked with
-    nothing, not even each other.  Texts of fewer than five words are compared as
+    nothing, not even each other.  ``similarity`` is at least ``SIMILARITY``.  Texts of fewer than five words are compared as
     one shingle.  A null key is never a component's id unless it has no other.
     """
     return _judged(documents, key, text, similarity).select(
@@ -258,6 +265,8 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
 def _judged(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """The rows of :func:`near_copies` with the hash of each text; the key is named ``key``."""
+    if similarity < SIMILARITY:
+        raise ValueError(f"the bands find copies from a similarity of {SIMILARITY} on, not {similarity}")
     sketches = materialize(documents.select(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
         F.xxhash64(F.col(text).cast("string")).alias("text_hash"))
@@ -280,7 +289,7 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     Rows that share key and text stay or go together, also those without a key.
     """
     dropped = materialize(_judged(documents, key, text, similarity).where("NOT kept").select(
-        F.col("key").alias("dropped"), F.col("text_hash").alias("dropped_hash")).distinct(), "dropped")
-    return documents.join(broadcast_if_small(dropped), (
-        F.xxhash64(F.col(text).cast("string")) == F.col("dropped_hash"))
-        & F.col(key).eqNullSafe(F.col("dropped")), "left_anti")
+        "key", "text_hash").distinct(), "dropped")
+    return documents.alias("d").join(broadcast_if_small(dropped).alias("x"), (
+        F.xxhash64(F.col(f"d.`{text}`").cast("string")) == F.col("x.text_hash"))
+        & F.col(f"d.`{key}`").eqNullSafe(F.col("x.key")), "left_anti")

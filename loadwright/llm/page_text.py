@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ BROADCAST_HOSTS = 200_000
 #: A text is fixed if at least so many pages of a host, and half of them, show it.
 FIXED_PAGES = 3
 
-_UNSHOWN = "script|style|noscript|template|svg|iframe|textarea|select|canvas|object|head|title"
+_UNSHOWN = "script|style|noscript|template|svg|iframe|textarea|select|canvas|object|title"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNSHOWN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
@@ -48,6 +48,10 @@ _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related share sidebar social sponsored subscribe toolbar widget".split())
+#: Words that only say where such an element stands or what it looks like.
+_SHAPES = frozenset(
+    "area articles bar block bottom box buttons container form global head header inner left links list "
+    "main page posts right section signup site stories thread top wrapper".split())
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 
@@ -65,8 +69,11 @@ def _blocks(html: str) -> Iterator[tuple[int, tuple[int, ...], int, str]]:
             text.append(html[at:m.start() if m else len(html)])
         at = m.end() if m else len(html)
         name = m[3].lower() if m and m[3] else ""
-        if m and (name in _INLINE or (not name and m[0].startswith("<!--"))) and not (
-                name and not m[2] and m[4] and _FURNITURE_NAMES & _names(m[4])):
+        inside_article = any(p[2] > 1 for p in path)
+        names = _names(m[4]) if name and not m[2] and m[4] else ()
+        furniture = _is_furniture(name, names, inside_article)
+        closes = m and m[2] and path and path[-1][0] == name
+        if m and (name in _INLINE or (not name and m[0].startswith("<!--"))) and not furniture and not closes:
             continue
         if words := " ".join(unescape("".join(text)).split()):
             inside = tuple(p[1] for p in path if p[2] > 1)
@@ -81,23 +88,35 @@ def _blocks(html: str) -> Iterator[tuple[int, tuple[int, ...], int, str]]:
                     del path[i:]
                     break
             continue
-        names = _names(m[4]) if m[4] else frozenset()
-        inside_article = any(p[2] > 1 for p in path)
-        furniture = (name in _FURNITURE or bool(names & _FURNITURE_NAMES)
-                     or (name == "header" and not inside_article)) and name != "body"
         if (name in _CONTAINERS or furniture) and not m[4].endswith("/"):
             rank = 0 if furniture else 4 if name == "article" else 3 if name == "main" else (
-                2 if names & _ARTICLE_NAMES and name != "body" else 1)
+                2 if name != "body" and any(_ARTICLE_NAMES & n for n in names) else 1)
             above = path[-1][1] if path else 0
-            token = xxh3_64_intdigest(f"{above}>{name}.{' '.join(sorted(names))}") >> 1
+            token = xxh3_64_intdigest(f"{above}>{name}.{' '.join(sorted(set().union(*names)))}") >> 1
             path.append((name, token, rank, furniture))
             skipping += furniture
             if not skipping:
                 yield token, (), rank, ""
 
 
-def _names(attributes: str) -> frozenset[str]:
-    return frozenset(re.findall(r"[a-z]+", " ".join(_NAMES.findall(attributes)).lower()))
+def _names(attributes: str) -> list[frozenset[str]]:
+    """The words of each class, id and role; ``has-sidebar`` and the like say nothing of the element itself."""
+    tokens = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).lower().split()
+    return [frozenset(re.findall("[a-z]+", t)) for t in tokens if not re.match("(has|with|without|no)[-_]", t)]
+
+
+def _is_furniture(name: str, names: Sequence[frozenset[str]], inside_article: bool) -> bool:
+    """Whether an element is not part of the article.
+
+    Articles and what is named like one never are furniture.  Within them, and for single texts, a name
+    must say nothing else: ``share-bar`` does, ``share-price`` does not.
+    """
+    if name in ("article", "main", "body"):
+        return False
+    if name in _FURNITURE or (name == "header" and not inside_article):
+        return True
+    strict = inside_article or name not in _CONTAINERS
+    return any(n & _FURNITURE_NAMES and (not strict or n <= _FURNITURE_NAMES | _SHAPES) for n in names)
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +185,8 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     """
     templates = materialize(host_templates(pages, url, html), "templates").withColumnRenamed(
         "host", "template_host")
-    joined = pages.join(broadcast_if_small(templates, BROADCAST_HOSTS),
-                        url_host(F.col(url)) == F.col("template_host"), "left")
-    return joined.withColumn("text", _slot_text(F.col(html).cast("string"), "slots", "fixed")).select(
-        *[pages[c] for c in pages.columns if c != "text"], "text")
+    templates = templates.select(F.struct("template_host", "slots", "fixed").alias("t"))
+    joined = pages.alias("p").join(broadcast_if_small(templates, BROADCAST_HOSTS).alias("found"),
+                                   url_host(F.col(f"p.`{url}`")) == F.col("found.t.template_host"), "left")
+    found = _slot_text(F.col(f"p.`{html}`").cast("string"), F.col("found.t.slots"), F.col("found.t.fixed"))
+    return joined.select(*[F.col(f"p.`{c}`") for c in pages.columns if c != "text"], found.alias("text"))

@@ -119,7 +119,8 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, key: str = "doc_id", te
     """Fit the model on at most about ``fit_documents`` rated documents.
 
     Ratings are whole numbers from 0; rows with a null key or grade are left out.
-    With fewer than two grades among them, every document gets the same score.
+    With fewer than two grades among them, every document gets the same score.  Of several grades of
+    one text, the lowest counts.  The fit runs in one task, and the driver gets the model only.
     """
     rated = ratings.select(F.col(key).alias("rated"), F.col(grade).cast("int").alias("grade")).dropna()
     share = min(1.0, fit_documents / max(rated.count(), 1))
@@ -127,20 +128,35 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, key: str = "doc_id", te
     # The sample is bounded, so it can go to where the documents are.
     rows = (documents.select(key, F.col(text).cast("string").alias("text"))
             .join(F.broadcast(chosen), F.col(key) == F.col("rated"))
-            .select("grade", "text").dropDuplicates(["text"])
-            .mapInArrow(_rated_features, "grade int, hashes array<long>, amounts array<float>")
-            .toArrow())
+            .groupBy("text").agg(F.min("grade").alias("grade")).select("grade", "text")
+            .mapInArrow(_rated_features, "grade int, hashes array<long>, amounts array<float>"))
+    fitted = rows.repartition(1).mapInArrow(
+        _fitted, "features array<long>, weights array<double>, thresholds array<double>").collect()
+    if not fitted:
+        return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(1))
+    return GradeModel(np.array(fitted[0]["features"], np.int64).view(np.uint64),
+                      np.array(fitted[0]["weights"], float), np.array(fitted[0]["thresholds"], float))
+
+
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all rows, a bounded sample, as one row; none if they hold fewer than two grades."""
+    held = list(batches)
+    if not held:
+        return
+    rows = pa.Table.from_batches(held)
     grades = rows["grade"].to_numpy()
     levels = int(grades.max()) if len(grades) else 0
     if levels == 0:
-        return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(1))
+        return
     lists = rows["hashes"].combine_chunks()
     document = np.repeat(np.arange(len(grades)), lists.value_lengths().to_numpy(zero_copy_only=False))
     hashes = lists.flatten().to_numpy().view(np.uint64)
     amounts = rows["amounts"].combine_chunks().flatten().to_numpy()
     features, matrix = _chosen_features(document, hashes, amounts, grades)
     weights, thresholds = _fit(matrix, grades, levels)
-    return GradeModel(features, weights, thresholds)
+    yield pa.record_batch({"features": pa.array([features.view(np.int64)], pa.list_(pa.int64())),
+                           "weights": pa.array([weights], pa.list_(pa.float64())),
+                           "thresholds": pa.array([thresholds], pa.list_(pa.float64()))})
 
 
 def _chosen_features(document, hashes, amounts, grades) -> tuple[np.ndarray, np.ndarray]:

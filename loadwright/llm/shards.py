@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.ranks import ranked
@@ -34,6 +34,12 @@ def category(value: Column) -> Column:
     return F.xxhash64(value).cast("double")
 
 
+def _table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few numbers for each part, for a join; they are part of the plan, so no job makes them."""
+    values = ", ".join("(" + ", ".join(f"{x}D" if isinstance(x, float) else f"{x}L" for x in row) + ")" for row in rows)
+    return F.broadcast(spark.sql(f"SELECT * FROM VALUES {values} AS parts({columns})"))
+
+
 def _medians(placed: DataFrame, aims: dict[int, float], tolerance: float) -> dict[int, int]:
     """For each part the place before which it holds about ``aims`` bytes."""
     spark = placed.sparkSession
@@ -41,10 +47,9 @@ def _medians(placed: DataFrame, aims: dict[int, float], tolerance: float) -> dic
     begun = {part: (0, 0) for part in aims}  # the digits so far, and the size of all rows before them
     for digit in range(DIGITS):
         rest = DIGIT_BITS * (DIGITS - 1 - digit)
-        known = spark.createDataFrame(
-            [(part, *at, float(aims[part])) for part, at in begun.items()],
-            "part long, digits long, before long, aim double")
-        sums = placed.join(F.broadcast(known), placed["shard"] == known["part"]).where(
+        known = _table(spark, [(part, *at, float(aims[part])) for part, at in begun.items()],
+                       "part, digits, before, aim")
+        sums = placed.join(known, placed["shard"] == known["part"]).where(
             F.shiftright("place", rest + DIGIT_BITS) == F.col("digits")).groupBy(
             "part", "before", "aim", F.shiftright("place", rest).alias("next")).agg(
             F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"))
@@ -102,17 +107,17 @@ def shard_documents(documents: DataFrame, dimensions: Mapping[str, Column], shar
             widest = max(range(len(span)), key=lambda i: span[i][1] / scale[i])
             aims[part] = found[part]["size"] * (widths[part] // 2) / widths[part]
             rows.append((part, widest, span[widest][0], span[widest][1] or 1.0))
-        chosen = points.sparkSession.createDataFrame(rows, "part long, widest int, low double, width double")
-        value = F.greatest((F.get("at", F.col("widest")) - F.col("low")) / F.col("width"), F.lit(-1.0))
+        chosen = _table(points.sparkSession, rows, "part, widest, low, width")
+        value = F.greatest((F.get("at", F.col("widest").cast("int")) - F.col("low")) / F.col("width"), F.lit(-1.0))
         # Nulls have the digit 0, the lowest value 1.
         first = F.when(value < 0, 0).otherwise(1 + F.floor(value * ((1 << DIGIT_BITS) - 2)))
-        placed = points.join(F.broadcast(chosen), F.col("shard") == F.col("part"), "left").withColumn(
+        placed = points.join(chosen, F.col("shard") == F.col("part"), "left").withColumn(
             "place", F.shiftleft(first.cast("long"), DIGIT_BITS * (DIGITS - 1)) + F.col("tie")
         ).select(*points.columns, "place")
         cuts = _medians(placed, aims, TOLERANCE * whole / shards)
-        moves = points.sparkSession.createDataFrame(
-            [(part, cut, widths[part] // 2) for part, cut in cuts.items()], "part long, cut long, left long")
-        points = materialize(placed.join(F.broadcast(moves), F.col("shard") == F.col("part"), "left").withColumn(
+        moves = _table(points.sparkSession, [(part, int(cut), widths[part] // 2) for part, cut in cuts.items()],
+                       "part, cut, left")
+        points = materialize(placed.join(moves, F.col("shard") == F.col("part"), "left").withColumn(
             "shard", F.when(F.col("place") >= F.col("cut"), F.col("shard") + F.col("left")).otherwise(F.col("shard"))
         ).select(*points.columns), "points")
         for part in cuts:

@@ -66,9 +66,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     matches = (parts.withColumn("prefix", F.substring("full", 1, PREFIX_DIGITS))
                .join(known, "prefix").where(F.col("full") == F.col("digest"))
                .groupBy("judged").agg(F.max("match").alias("match")))
-    joined = pages.join(matches, F.col(url) == F.col("judged"), "left")
-    match = F.col("match")
-    return joined.withColumns({
-        "host": url_host(F.col(url)), "path": url_path(F.col(url)), "rule": match["rule"],
-        "verdict": F.when(match.isNull(), F.lit(default))
-        .when(match["blocks"], "block").otherwise("allow")}).drop("judged", "match")
+    link, match = F.col(f"p.`{url}`"), F.col("m.match")
+    judged = {"host": url_host(link), "path": url_path(link), "rule": match["rule"],
+              "verdict": F.when(match.isNull(), F.lit(default)).when(match["blocks"], "block").otherwise("allow")}
+    return pages.alias("p").join(matches.alias("m"), link == F.col("m.judged"), "left").select(
+        *[judged.pop(c, F.col(f"p.`{c}`")).alias(c) for c in pages.columns],
+        *[value.alias(c) for c, value in judged.items()])

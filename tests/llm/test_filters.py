@@ -31,7 +31,7 @@ def test_lines_that_a_site_repeats(spark):
         [(i, "s", f"Menu \n text {i}\n\nshared") for i in range(4)] + [(4, "s", "text 4"), (5, None, "Menu"),
                                                                      (6, "s", None), (7, "s", "")],
         "page long, host string, body string")
-    found = site_lines.drop_site_lines(pages, "page", "host", "body", max_ratio=0.4, min_pages=2)
+    found = site_lines.drop_site_lines(pages, "page", "host", "body", max_ratio=0.4, margin=0)
     assert {tuple(r) for r in found.collect()} == {(i, "s", f" text {i}\n", 2) for i in range(4)} | {
         (4, "s", "text 4", 0), (5, None, "Menu", 0), (6, "s", None, 0), (7, "s", "", 0)}
 
@@ -47,6 +47,17 @@ def test_rare_notices_and_copies_on_a_large_site(spark):
         i: ("copied\npage", 0) for i in range(1000, 1200)}
 
 
+def test_near_copies_of_a_story_keep_their_lines(spark):
+    """Pages made up for this test: a notice on 3 %, and three versions of one story."""
+    story = [f"story line {i}" for i in range(20)]
+    rows = [(i, "s", "\n".join([f"{i} {j}" for j in range(8)] + ["notice"] * (i % 33 == 0))) for i in range(200)]
+    rows += [(200 + i, "s", "\n".join([*story, f"own {i}"])) for i in range(3)]
+    found = site_lines.drop_site_lines(
+        spark.createDataFrame(rows, "page long, host string, body string"), "page", "host", "body")
+    assert {r.page: r.dropped_lines for r in found.where("dropped_lines > 0").collect()} == dict.fromkeys(
+        range(0, 200, 33), 1)
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("a.org", "/x", "block"), ("org", "/", "allow"), ("a.org", "/x/y", "allow"),
                                    ("a.org", "/x", "allow"), ("com", "", "block")],
@@ -72,6 +83,18 @@ def test_main_text_of_pages(spark):
     assert [texts[p] for p in pages] == [*(f"Text {i} & bold next {i}" for i in range(4)), "T a b", "", "", "", "1 < 2"]
 
 
+def test_articles_are_never_furniture(spark):
+    """Pages made up for this test, each on a host of its own."""
+    pages = ['<article class="post has-sidebar"><p>Story</p><div class="share-bar">Tell</div></article>',
+             "<html><head><title>t</title><body><p>Story</p>",
+             '<article><p>Story</p><p class="share-price">Up 3</p><section class="comments">No</section></article>',
+             '<article><p>Story <span class="ad">Buy</span> ends</p></article>']
+    rows = spark.createDataFrame([(f"http://h{i}/", p, 1, "x") for i, p in enumerate(pages)],
+                                 "url string, html string, slots int, fixed string")
+    assert [r["text"] for r in page_text.main_text(rows).orderBy("url").collect()] == [
+        "Story", "Story", "Story Up 3", "Story ends"]
+
+
 def test_grades_on_held_out_documents(spark):
     """Ratings made up for this test: bad words give 0, dull ones 1, the rest 2."""
     words = {0: "awful", 1: "dull", 2: "fine"}
