@@ -33,7 +33,7 @@ from pyspark.sql.types import BooleanType
 from loadwright.llm.broadcasts import broadcast_if_small
 from loadwright.llm.components import connected_components
 from loadwright.llm.shingles import shingle_hashes, shingle_sets
-from loadwright.llm.textwords import mix, text_slices
+from loadwright.llm.textwords import give_back_memory, mix, text_slices
 from loadwright.session import materialize
 
 SIMILARITY = 0.75
@@ -179,6 +179,7 @@ def _compare_block(group: pa.Table) -> pa.Table:
                 if 100 * shared >= percent * (len(one) + len(other) - shared):
                     joined[p] = q
                     links.append((nodes[x], nodes[y]))
+    give_back_memory()
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
                      "b": pa.array([y for _, y in links], pa.int64())})
 

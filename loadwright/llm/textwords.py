@@ -9,6 +9,7 @@ chance of about one in 2**64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,15 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = [0x20, *range(0x09, 0x0E)]
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; Python workers live on, and would hold it beside the next stage."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def _byte_values(fold_case: bool) -> np.ndarray:
     """A random number for each byte: 0 for white space, one for both cases if ``fold_case``."""
     values = np.random.default_rng(0x5EED).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -81,6 +91,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES
         part = starts[first:last + 1]
         yield first, data[part[0]:part[-1]], part - part[0]
         first = last
+    give_back_memory()
 
 
 def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

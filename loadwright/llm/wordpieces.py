@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from loadwright.llm.textwords import AS_WRITTEN, text_slices, word_hashes, word_spans
 
-#: Words that one Python worker remembers before it starts afresh (about 40 bytes each).
+#: Words that one Python worker remembers before it starts afresh (about 30 bytes each).
 REMEMBERED_WORDS = 1 << 21
 _PROBE = ("Ab", "c.d,", "<x", "7é", "'s")
 
@@ -57,8 +57,8 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
-        self.begins = np.zeros(0, dtype=np.int64)
-        self.sizes = np.zeros(0, dtype=np.int64)
+        self.begins = np.zeros(0, dtype=np.int32)
+        self.sizes = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
@@ -70,8 +70,8 @@ class WordEncoder:
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
-        self.begins = np.concatenate([self.begins, begins])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.begins = np.concatenate([self.begins, begins.astype(np.int32)])[order]
+        self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])[order]
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of ids before each text."""
