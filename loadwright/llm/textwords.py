@@ -23,13 +23,10 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = [0x20, *range(0x09, 0x0E)]
 
 
-_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
-
-
 def give_back_memory() -> None:
     """Return freed memory to the system; Python workers live on, and would hold it beside the next stage."""
     pa.default_memory_pool().release_unused()
-    _trim(0)
+    getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
 
 
 def _byte_values(fold_case: bool) -> np.ndarray:
