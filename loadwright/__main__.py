@@ -13,7 +13,7 @@ import argparse
 import inspect
 
 JOB_MODULES = ("loadwright.plans.history", "loadwright.plans.feeds", "loadwright.plans.lists",
-               "loadwright.plans.entities", "loadwright.plans.sql_tasks",
+               "loadwright.plans.entities", "loadwright.plans.extracts", "loadwright.plans.sql_tasks",
                "loadwright.streaming.log_streams")
 
 
