@@ -11,13 +11,14 @@ for a continuously running query.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.codes import task_status_name
+from loadwright.operators import overdue
 from loadwright.operators.history import EVENT_FIELDS, LOG_CONTENT
+from loadwright.operators.sinks import TableStore
 from loadwright.session import read_table, warehouse_dir
 from loadwright.streaming.upsert import read_table as read_bucketed
 from loadwright.streaming.upsert import upsert_by_key
@@ -30,9 +31,10 @@ def source_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = os.path.join(root, f"{name}.parquet")
-    if os.path.isdir(path):
-        return reader.parquet(path)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
@@ -114,6 +116,36 @@ def log_stream_dedup(spark: SparkSession, root: str, warehouse: str | None = Non
         "log_id", *LOG_CONTENT)
 
 
+def overdue_task_watch(spark: SparkSession, root: str, warehouse: str | None = None,
+                       files_per_batch: int | None = None,
+                       trigger_available_now: bool = True) -> DataFrame:
+    """Close every task that reported nothing for 24 hours after it started.
+
+    Each batch updates the days of the tasks it touches and then the Stopped
+    events in ``overdue_task_stops``, one per overdue start, dated when it was closed.
+    A late event that shows a task at work withdraws its Stopped event; one that is
+    still due keeps its log id, so a restart closes nothing twice.
+    """
+    store = TableStore(spark, warehouse_dir(spark, root, warehouse))
+    days = overdue.task_days(source_stream(spark, root, "run_log", files_per_batch))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = store.path("overdue_task_days")
+        upsert_by_key(batch, table, ["queue_id", "process_step", "day"], "queue_id")
+        overdue.update_stops(store, "overdue_task_stops", read_bucketed(spark, table))
+
+    query = (days.writeStream.outputMode("update").foreachBatch(merge)
+             .option("checkpointLocation",
+                     _checkpoint(spark, root, "overdue_task_watch", warehouse)))
+    query = query.trigger(availableNow=True) if trigger_available_now else query
+    query.start().awaitTermination()
+    if not store.exists("overdue_task_stops"):
+        return overdue.overdue_starts(overdue.task_days(read_table(spark, root, "run_log")))
+    return store.read("overdue_task_stops").select(
+        "queue_id", "process_step", (F.col("process_date") - F.lit(overdue.PATIENCE)).alias("started_at"),
+        F.col("process_date").alias("closed_at"))
+
+
 def feed_stream_ingest(spark: SparkSession, root: str, warehouse: str | None = None,
                        family: str = "journal", run_id: int = 1,
                        load_time: dt.datetime | None = None,
