@@ -15,7 +15,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OUTCOME_SCHEMA = ("change_id long, list_name string, chunk long, attempt int, "
@@ -23,6 +23,8 @@ OUTCOME_SCHEMA = ("change_id long, list_name string, chunk long, attempt int, "
 FAILED_CODE = "0x00000001"
 # A chunk id is the sending task's partition shifted left by this, plus its count there.
 CHUNK_BITS = 32
+# In Spark's increasing ids the partition stands above this many bits.
+TASK_BITS = 33
 
 # A sender takes (list name, chunk of rows) and returns one (code, text) per row.
 Sender = Callable[[str, pd.DataFrame], list[tuple[str, str | None]]]
@@ -93,13 +95,30 @@ def _send_partition(sender: Sender, chunk_size: int, retry_pause: float):
     return run
 
 
-def batched_push(rows: DataFrame, sender: Sender, chunk_size: int = 200,
-                 retry_pause: float = 1.0, partitions: int | None = None) -> DataFrame:
-    """Send ``rows`` (with ``change_id``, ``list_name``, ``item_id``, ``changed_at``)."""
+def _ordered_by_item(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """All changes of one item in one task, in the order in which they were made."""
     item_key = F.coalesce(F.col("item_id"), -F.col("change_id"))
     # Without a fixed count, small partitions merge, so that most chunks are full.
     keys = ["list_name", item_key]
     spread = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
-    ordered = spread.sortWithinPartitions(
-        "list_name", "changed_at", "change_id")
-    return ordered.mapInPandas(_send_partition(sender, chunk_size, retry_pause), OUTCOME_SCHEMA)
+    return spread.sortWithinPartitions("list_name", "changed_at", "change_id")
+
+
+def dry_run(rows: DataFrame, code: Column, text: Column, chunk_size: int = 200) -> DataFrame:
+    """The outcomes of a push in which the service answers ``code`` and ``text`` to each row.
+
+    Nothing is sent, so rows only get the number of the chunk they would travel in.
+    """
+    place = F.monotonically_increasing_id()
+    in_task = F.shiftright(place, TASK_BITS)
+    chunk = F.shiftleft(in_task, CHUNK_BITS) + F.floor((place - F.shiftleft(in_task, TASK_BITS)) / chunk_size)
+    return _ordered_by_item(rows, None).select(
+        "change_id", "list_name", chunk.cast("long").alias("chunk"), F.lit(1).alias("attempt"),
+        code.alias("error_code"), text.alias("error_text"))
+
+
+def batched_push(rows: DataFrame, sender: Sender, chunk_size: int = 200,
+                 retry_pause: float = 1.0, partitions: int | None = None) -> DataFrame:
+    """Send ``rows`` (with ``change_id``, ``list_name``, ``item_id``, ``changed_at``)."""
+    return _ordered_by_item(rows, partitions).mapInPandas(
+        _send_partition(sender, chunk_size, retry_pause), OUTCOME_SCHEMA)

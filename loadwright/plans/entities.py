@@ -19,13 +19,15 @@ KEY_COLUMNS = {"partitionkey": "partition_key", "rowkey": "row_key"}
 def _device_rows(t: SourceTables, table: str, target: str) -> DataFrame:
     """Entities of ``table``, each key once (latest timestamp), typed into ``target``.
 
-    Target columns match property names without regard to case; the names
-    that occur are profiled over all entities of the table.
+    Target columns match property names without regard to case.  The spellings
+    of these columns are read from all entities first, without a shuffle of entities.
     """
-    rows = ent.latest_per_key(t("entities").where(F.col("table_name") == table))
+    stored = t("entities").where(F.col("table_name") == table)
+    rows = ent.latest_per_key(stored)
     columns = conform.target_schema(t("target_columns"), target)
-    names = [r["property"] for r in ent.property_profile(rows).select("property")
-             .distinct().collect()]
+    spelled = stored.select(F.explode(F.map_keys("props")).alias("name")).where(
+        F.lower("name").isin([c.name.lower() for c in columns])).distinct()
+    names = [r["name"] for r in spelled.collect()]
     by_lower: dict[str, list[str]] = {}
     for n in sorted(names):
         by_lower.setdefault(n.lower(), []).append(n)
