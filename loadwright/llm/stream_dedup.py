@@ -22,8 +22,8 @@ _STATE_SETTINGS = {
     _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state."
                               "RocksDBStateStoreProvider",
     _STATE + "rocksdb.allowFAllocate": "false"}
-#: Repeated digests that may be sent to every task (about 100 bytes each); more are joined by shuffle.
-BROADCAST_DIGESTS = 500_000
+#: Repeated digests that may be sent to every task (about 200 bytes each); more are joined by shuffle.
+BROADCAST_DIGESTS = 250_000
 
 
 def normalised(text: Column) -> Column:
@@ -81,20 +81,29 @@ def exact_copies(documents: DataFrame, digests: DataFrame, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """One row per document: key, keep_id, group_size, kept, text_sha256.
 
-    ``digests`` must have taken in the same documents.  Of equal texts the
-    smallest id stays (a null id only if the group has no other); if that id
-    occurs several times, each of those rows counts as kept.  Null and empty
-    texts are equal.  Other columns are ignored.
+    ``documents`` is a read of the files that ``digests`` has taken in.  Which id
+    stays is the state's answer: the smallest of the group, a null only if the group
+    has no other; if that id occurs several times, each of those rows counts as
+    kept.  Where a digest repeats, texts are compared in full: those that equal the
+    row at the stored position get the stored id, and any other text with that
+    digest forms a group of its own.  Null and empty texts are equal.  Other columns
+    are ignored.
     """
-    rows = documents.select(F.col(key).alias("id"), normalised(F.col(text)).alias("words"))
+    rows = documents.select(F.col(key).alias("id"), normalised(F.col(text)).alias("words"),
+                            F.struct(F.col("_metadata.file_name").alias("file"),
+                                     F.col("_metadata.row_index").alias("row")).alias("place"))
     rows = rows.withColumn("text_sha256", F.sha2("words", 256))
-    repeated = broadcast_if_small(digests.where("group_size > 1").select("text_sha256"),
-                                  BROADCAST_DIGESTS)
+    repeated = broadcast_if_small(digests.where("group_size > 1").select(
+        "text_sha256", F.col("kept.first.id").alias("stored_id"),
+        F.struct("kept.file", "kept.row").alias("stored_place")), BROADCAST_DIGESTS)
     second = F.xxhash64("words").alias("second")
-    compared = (rows.join(repeated, "text_sha256").groupBy("text_sha256", "words")
-                .agg(F.min(_first_id(F.col("id"))).alias("first"),
+    compared = (rows.join(repeated, "text_sha256").groupBy("text_sha256", "words", "stored_id")
+                .agg(F.bool_or(F.col("place") == F.col("stored_place")).alias("holds_stored"),
+                     F.min(_first_id(F.col("id"))).alias("first"),
                      F.count(F.lit(1)).alias("group_size"))
-                .select("text_sha256", second, F.col("first.id").alias("keep_id"), "group_size"))
+                .select("text_sha256", second, "group_size",
+                        F.when(F.col("holds_stored"), F.col("stored_id"))
+                        .otherwise(F.col("first.id")).alias("keep_id")))
     return (rows.select("id", "text_sha256", second)
             .join(compared, ["text_sha256", "second"], "left")
             .select(F.col("id").alias(key),

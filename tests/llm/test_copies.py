@@ -76,3 +76,28 @@ def test_digests_remember_earlier_files(spark, tmp_path):
     found = stream_dedup.exact_copies(spark.read.parquet(source), stream_dedup.read_digests(spark, state))
     assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found.collect()} == {
         (1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), (4, 4, 1, True)}
+
+
+def test_stored_ids_decide_and_texts_are_compared(spark, tmp_path):
+    """The state names the row that stays; a text made to share its digest stays apart."""
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    rows = [(5, "a  b"), (3, "a b"), (4, "other"), (6, "other"), (7, "long " * 200_000), (None, "a\nb")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(source)
+    schema = "doc_id long, text string"
+    stream_dedup.update_digests(spark.readStream.schema(schema).parquet(source), state)
+    digests, docs = stream_dedup.read_digests(spark, state), spark.read.parquet(source)
+    assert {(r.doc_id, r.keep_id) for r in stream_dedup.exact_copies(docs, digests).collect()} == {
+        (5, 3), (3, 3), (None, 3), (4, 4), (6, 4), (7, 7)}
+    # As if "other" had been stored with the row of another text: its group answers for itself.
+    moved = digests.selectExpr("text_sha256", "group_size", """named_struct('first', named_struct(
+        'missing', false, 'id', 99L), 'file', kept.file, 'row', IF(kept.first.id = 4, 0L, kept.row)) AS kept""")
+    assert {(r.doc_id, r.keep_id) for r in stream_dedup.exact_copies(docs, moved).collect()} == {
+        (5, 99), (3, 99), (None, 99), (4, 4), (6, 4), (7, 7)}
+
+
+def test_exact_copies_of_nothing(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(source)
+    stream_dedup.update_digests(spark.readStream.schema("doc_id long, text string").parquet(source), state)
+    assert stream_dedup.exact_copies(spark.read.parquet(source),
+                                     stream_dedup.read_digests(spark, state)).collect() == []
