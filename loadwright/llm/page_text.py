@@ -1,13 +1,17 @@
 """Main text of web pages, from the template that pages of one host share.
 
-Every page is read as a sequence of tokens: its container elements (by their
-path) and the text blocks outside marked areas.  Tokens that occur equally often
-on the same pages of a host have the same occurrence vector and form an
-equivalence class; classes that at least half of the host's pages show make up
-its template, nested by their paths.  The template tells where the article
-lies and which texts are fixed; what remains in the article's slots is the
-main text.  Menus, footers, adverts, forms, scripts and reader comments are
-left out wherever they stand.
+Every page is read as a sequence of tokens: the page itself, its container
+elements (by their path) and the text blocks outside marked areas.  Tokens that
+occur equally often on the same pages of a host have the same occurrence vector
+and form an equivalence class.  Classes that at least half of the host's pages show
+make up its template.  They are nested by the container that each token stands in: a
+container's path fixes its place, and a text belongs to the template only if it
+always stands in the same container and shares its class with other tokens.  So a
+site's slogan, which comes and goes with its box, is template, and a phrase
+that many articles use in their own ways is not.  What remains in the slots is the
+main text: in those of the article where the template has one, else in all.
+Menus, footers, adverts, forms, scripts and reader comments are left out
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from loadwright.session import materialize
 BROADCAST_HOSTS = 200_000
 #: A text is fixed if at least so many pages of a host, and half of them, show it.
 FIXED_PAGES = 3
+#: The rank of the page as a token.
+PAGE = 5
 
 _UNSHOWN = "script|style|noscript|template|svg|iframe|textarea|select|canvas|object|title"
 _MARKUP = re.compile(
@@ -55,10 +61,11 @@ _SHAPES = frozenset(
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 
-def _blocks(html: str) -> Iterator[tuple[int, tuple[int, ...], int, str]]:
+def _blocks(html: str) -> Iterator[tuple[int, tuple[int, ...], int, str, int]]:
     """Yield the containers and text blocks of a page in order.
 
-    Each is (token, tokens of the article-like containers around it, rank, text): a
+    Each is (token, tokens of the article-like containers around it, rank, text,
+    token of the container that it stands in, 0 for the page): a
     container has a rank of 1 to 4 (4: an article element) and no text; a
     text block has rank 0.  Text in furniture is skipped.
     """
@@ -77,7 +84,7 @@ def _blocks(html: str) -> Iterator[tuple[int, tuple[int, ...], int, str]]:
             continue
         if words := " ".join(unescape("".join(text)).split()):
             inside = tuple(p[1] for p in path if p[2] > 1)
-            yield xxh3_64_intdigest(words) >> 1, inside, 0, words
+            yield xxh3_64_intdigest(words) >> 1, inside, 0, words, path[-1][1] if path else 0
         text = []
         if not name:
             continue
@@ -96,7 +103,7 @@ def _blocks(html: str) -> Iterator[tuple[int, tuple[int, ...], int, str]]:
             path.append((name, token, rank, furniture))
             skipping += furniture
             if not skipping:
-                yield token, (), rank, ""
+                yield token, (), rank, "", above
 
 
 def _names(attributes: str) -> list[frozenset[str]]:
@@ -120,42 +127,48 @@ def _is_furniture(name: str, names: Sequence[frozenset[str]], inside_article: bo
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, its distinct tokens outside articles with what they add to the vectors."""
+    """For each page, its distinct tokens outside articles with their places and what they add to the vectors."""
     for batch in batches:
         rows = []
         for host, url, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             page = xxh3_64_intdigest(f"{url}\n{html}")
-            found = Counter((token, rank) for token, inside, rank, _ in _blocks(html or "")
-                            if not inside)
-            rows.append((host, 0, 5, page >> 1))
-            rows += [(host, token, rank, xxh3_64_intdigest(f"{page} {n}") >> 1)
+            found, places = Counter([(0, PAGE)]), {}
+            for token, inside, rank, _, place in _blocks(html or ""):
+                if not inside:
+                    found[token, rank] += 1
+                    # A token in several places has none of its own.
+                    places[token] = place if places.get(token, place) == place else -1
+            rows += [(host, token, rank, places.get(token, 0), xxh3_64_intdigest(f"{page} {n}") >> 1)
                      for (token, rank), n in found.items()]
         yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)] if rows else [
-            pa.array([], t) for t in (pa.string(), pa.int64(), pa.int64(), pa.int64())],
-            names=["host", "token", "rank", "occurs"])
+            pa.array([], t) for t in (pa.string(), *[pa.int64()] * 4)],
+            names=["host", "token", "rank", "place", "occurs"])
 
 
 def host_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One row per host: ``slots``, the containers that hold its articles, and ``fixed``, the texts
-    that its pages repeat outside them.  Both are lists of tokens in classes that at
+    of its template outside them.  Both are lists of tokens in classes that at
     least half of the host's pages show, so they are no longer than two usual pages."""
     tokens = (pages.select(url_host(F.col(url)).alias("host"), F.col(url).cast("string"),
                            F.col(html).cast("string"))
-              .mapInArrow(_page_tokens, "host string, token long, rank long, occurs long")
+              .mapInArrow(_page_tokens, "host string, token long, rank long, place long, occurs long")
               .groupBy("host", "token", "rank")
-              .agg(F.bit_xor("occurs").alias("vector"), F.count(F.lit(1)).alias("pages")))
+              .agg(F.bit_xor("occurs").alias("vector"), F.count(F.lit(1)).alias("pages"),
+                   ((F.min("place") == F.max("place")) & (F.min("place") >= 0)).alias("nested")))
     tokens = materialize(tokens.where("pages > 1 OR rank > 1"), "page-tokens")
-    total = tokens.where("rank = 5").select("host", F.col("pages").alias("total"))
-    single = F.coalesce("total", F.lit(1))
-    classes = (tokens.where("rank < 5").join(total, "host", "left")
-               .where((F.col("pages") * 2 >= single)
-                      & ((F.col("rank") > 1) | ((F.col("rank") == 0) & (F.col("pages") >= FIXED_PAGES))))
+    total = tokens.where(F.col("rank") == PAGE).select("host", F.col("pages").alias("total"))
+    text = F.col("rank") == 0
+    classes = (tokens.join(total, "host", "left")
+               .where((F.col("pages") * 2 >= F.coalesce("total", F.lit(1)))
+                      & (~text | (F.col("nested") & (F.col("pages") >= FIXED_PAGES))))
                .groupBy("host", "vector").agg(
-                   F.max("rank").alias("rank"), F.max("pages").alias("pages"),
-                   F.collect_set(F.when(F.col("rank") == 0, F.col("token"))).alias("fixed"),
-                   F.collect_set(F.when(F.col("rank") > 1, F.struct("rank", "token"))).alias("slots")))
+                   F.count(F.lit(1)).alias("tokens"),
+                   F.collect_set(F.when(text, F.col("token"))).alias("fixed"),
+                   F.collect_set(F.when(F.col("rank").between(2, PAGE - 1), F.struct("rank", "token")))
+                   .alias("slots")))
+    fixed = F.when(F.col("tokens") > 1, F.col("fixed"))  # a text alone in its class is no template
     best = F.array_max(F.transform("slots", lambda x: x["rank"]))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed"),
+    return classes.groupBy("host").agg(F.flatten(F.collect_list(fixed)).alias("fixed"),
                                        F.flatten(F.collect_list("slots")).alias("slots")).select(
         "host", "fixed", F.transform(F.filter("slots", lambda x: x["rank"] == best),
                                      lambda x: x["token"]).alias("slots"))

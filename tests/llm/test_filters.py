@@ -95,6 +95,21 @@ def test_articles_are_never_furniture(spark):
         "Story", "Story", "Story Up 3", "Story ends"]
 
 
+def test_template_texts_share_their_occurrences(spark):
+    """Pages made up for this test, without any names that tell the parts apart."""
+    def page(i):
+        # The slogan comes and goes with its box; the phrase stands where each story wants it.
+        box = "<div><table>Buy from us</table></div>" if i != 3 else ""
+        phrase = "<p>To be continued</p>" * (1 + i % 2)
+        return f"<body><p>Our site</p>{box}<section><p>Story {i}</p>{phrase}</section></body>"
+
+    rows = [(f"http://s.org/{i}", page(i)) for i in range(6)]
+    found = page_text.main_text(spark.createDataFrame(rows, "url string, html string")).orderBy("url")
+    assert [r["text"] for r in found.collect()] == [
+        f"Story {i}" + " To be continued" * (1 + i % 2) for i in range(6)]
+    assert page_text.main_text(found.where("false")).collect() == []
+
+
 def test_grades_on_held_out_documents(spark):
     """Ratings made up for this test: bad words give 0, dull ones 1, the rest 2."""
     words = {0: "awful", 1: "dull", 2: "fine"}
