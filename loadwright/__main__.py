@@ -4,7 +4,8 @@
                          [--show N] [--output DIR]
 
 JOB is a job name such as ``load_status`` or ``journal_feed_load``; ``--list``
-prints them all.  The result is shown (first N rows) or written as Parquet.
+prints them all.  The result is shown (first N rows) or written as Parquet; the
+job's intermediate copies are removed after that.
 """
 
 from __future__ import annotations
@@ -49,18 +50,21 @@ def main(argv=None) -> None:
         return
     if args.job not in available or not args.source_root:
         parser.error(f"unknown job {args.job!r} or missing source root (see --list)")
-    from loadwright.session import build_session
+    from loadwright.session import build_session, remove_copies
 
     spark = build_session(master=args.master)
     fn = available[args.job]
     kwargs = {}
-    if args.warehouse and "warehouse" in inspect.signature(fn).parameters:
+    params = inspect.signature(fn).parameters
+    # Feed loads hand their further arguments on.
+    if args.warehouse and ("warehouse" in params or any(p.kind == p.VAR_KEYWORD for p in params.values())):
         kwargs["warehouse"] = args.warehouse
     result = fn(spark, args.source_root, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    remove_copies(spark)
 
 
 if __name__ == "__main__":

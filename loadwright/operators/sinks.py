@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.session import written_copy
+
 
 class TableStore:
     """Named Parquet tables below one root folder."""
@@ -54,9 +56,7 @@ class TableStore:
         that ``df`` was read from is safe, and the staged rows are fixed even if
         the plan holds nondeterministic values.
         """
-        path = path or self._stage_path(label)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return written_copy(df, path or self._stage_path(label))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                   stage: bool = True) -> DataFrame:

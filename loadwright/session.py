@@ -11,10 +11,13 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SHARED_DIRS: dict[int, str] = {}
+#: Folders of intermediate copies that this process has written and not yet removed.
+_COPIES: list[str] = []
 
 
 def build_session(app_name: str = "loadwright", master: str | None = None,
@@ -99,9 +102,25 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     time (a reliable checkpoint of an unpersisted plan computes it twice), and
     the copy survives the loss of any executor.
     """
-    import uuid
+    return written_copy(df, f"{shared_dir(df.sparkSession)}/materialized/{label}-{uuid.uuid4().hex}")
 
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+
+def written_copy(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back; :func:`remove_copies` removes it."""
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _COPIES.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_copies(spark: SparkSession) -> int:
+    """Remove all intermediate copies that this process has written; returns their number.
+
+    Results are computed when they are read and may still need the copies, so
+    call this only once every result has been written or collected.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _COPIES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_COPIES.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
